@@ -170,10 +170,13 @@ class Settlement:
         """Postings with consecutive ids; materialised once (checkpoint)."""
         return L.number_postings(self.postings, self.start_id)
 
+    @cached_property
+    def numbered_legs(self) -> DataFrame:
+        return L.make_legs(self.numbered_postings, self.opening, literal=self.literal)
+
     @cached_property
     def _numbered_balanced(self) -> tuple[DataFrame, DataFrame]:
-        legs = L.make_legs(self.numbered_postings, self.opening, literal=self.literal)
-        return L.leg_balances(legs)
+        return L.leg_balances(self.numbered_legs)
 
     def running_balances(self) -> DataFrame:
         legs = self._numbered_balanced[0]
