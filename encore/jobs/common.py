@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.functions.horizon import DEFAULT_END, DEFAULT_START, Horizon
-from encore.operators import ledger as L
 from encore.plans.settlement import Settlement
 from encore.sources.ledger_store import save_state, write_ledger
 from encore.sources.tables import Tables
@@ -33,7 +32,7 @@ def write_settlement(s: Settlement, out_dir: str, from_day=None) -> None:
     if from_day is not None:
         ledger = ledger.where(ledger["day"] >= from_day)
     write_ledger(ledger, f"{out_dir}/ledger")
-    budgets = L.closing_budgets(s.opening, s.numbered_legs)
+    budgets = s.closing_budgets()
     save_state(spark, budgets, s.ticket_state(), s.numbered_postings, s.horizon.end, state_dir(out_dir, s.horizon.end))
 
 

@@ -116,22 +116,22 @@ def sponsor_income_by_month(spark: SparkSession, data_dir: str, start=None, end=
 
 def net_balance(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Money received minus money paid per id in the ledger."""
-    return R.net_balance(settlement(spark, data_dir, start, end).ledger_without_ids())
+    return R.net_balance(settlement(spark, data_dir, start, end).entries())
 
 
 def net_balance_literal(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Net balance as originally reported, from payers only, over the literal ledger."""
-    return R.net_balance_literal(settlement(spark, data_dir, start, end, literal=True).ledger_without_ids())
+    return R.net_balance_literal(settlement(spark, data_dir, start, end, literal=True).entries())
 
 
 def ledger_totals_by_label(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Row counts and total amounts of the ledger per kind of movement."""
-    return R.ledger_totals_by_label(settlement(spark, data_dir, start, end).ledger_without_ids())
+    return R.ledger_totals_by_label(settlement(spark, data_dir, start, end).entries())
 
 
 def monthly_theatre_pnl(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Income and costs per theatre, month and kind of movement."""
-    return R.monthly_theatre_pnl(settlement(spark, data_dir, start, end).ledger_without_ids())
+    return R.monthly_theatre_pnl(settlement(spark, data_dir, start, end).entries())
 
 
 def first_overdraft(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:

@@ -274,7 +274,7 @@ def first_overdraft(s: Settlement, threshold=0) -> DataFrame:
 
 def first_overdraft_literal(s: Settlement, threshold=0) -> DataFrame:
     """As originally grouped: by payer, income rows without a payer forming one group."""
-    ledger = s.ledger_without_ids()
+    ledger = s.ledger()
     return ledger.where(F.col("balance") <= F.lit(threshold)).groupBy("payer_id").agg(F.min("day").alias("first_day"))
 
 
@@ -333,9 +333,9 @@ def days_in_red(s: Settlement) -> DataFrame:
 def budget_reconciliation(s: Settlement, literal: Settlement) -> DataFrame:
     """Per theatre: closing budget against the ledger's net, in both modes."""
     closing = s.closing_budgets()
-    net = net_balance(s.ledger_without_ids()).select("theatre_id", "net")
+    net = net_balance(s.entries()).select("theatre_id", "net")
     closing_lit = literal.closing_budgets().select("theatre_id", F.col("closing_budget").alias("closing_budget_literal"))
-    net_lit = net_balance(literal.ledger_without_ids()).select("theatre_id", F.col("net").alias("net_literal"))
+    net_lit = net_balance(literal.entries()).select("theatre_id", F.col("net").alias("net_literal"))
     out = closing.join(net, "theatre_id", "left").join(closing_lit, "theatre_id", "left").join(net_lit, "theatre_id", "left")
     z = F.lit(0)
     net_c, net_l = F.coalesce(F.col("net"), z), F.coalesce(F.col("net_literal"), z)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.horizon import Horizon
-from encore.functions.money import MONEY
+from encore.functions.money import MONEY, whole_units
 from encore.operators import ledger as L
 from encore.operators import postings as P
 from encore.operators import schedule as S
@@ -137,10 +137,24 @@ class Settlement:
             return self.state.budgets.select("theatre_id", F.col("closing_budget").cast(MONEY).alias("opening_budget"))
         return self.tables.theatres.select("theatre_id", F.col("opening_budget").cast(MONEY).alias("opening_budget"))
 
+    # numbered postings and accounts -----------------------------------------
+    @cached_property
+    def start_id(self) -> int:
+        return (self.state.last_id if self.state is not None else 0) + 1
+
+    @cached_property
+    def numbered_postings(self) -> DataFrame:
+        """Postings with consecutive ids, materialised once (checkpoint).
+
+        Every ledger-derived frame reads from here: the plan upstream of the
+        postings is large, and cutting it once keeps both planning and
+        recovery after a lost executor cheap.
+        """
+        return L.number_postings(self.postings, self.start_id)
+
     @cached_property
     def legs(self) -> DataFrame:
-        """Legs without transaction ids: for budgets and reports that need no ids."""
-        return L.make_legs(self.postings, self.opening, literal=self.literal)
+        return L.make_legs(self.numbered_postings, self.opening, literal=self.literal)
 
     @cached_property
     def _balanced(self) -> tuple[DataFrame, DataFrame]:
@@ -157,33 +171,21 @@ class Settlement:
     def closing_budgets(self, as_of=None) -> DataFrame:
         return L.closing_budgets(self.opening, self.legs, as_of)
 
-    def ledger_without_ids(self) -> DataFrame:
-        return L.ledger_rows(self.postings, self.balanced_legs, self.opening, literal=self.literal)
+    def entries(self) -> DataFrame:
+        """Ledger rows without balances: what sums over the ledger need.
 
-    # numbered ledger --------------------------------------------------------
-    @cached_property
-    def start_id(self) -> int:
-        return (self.state.last_id if self.state is not None else 0) + 1
-
-    @cached_property
-    def numbered_postings(self) -> DataFrame:
-        """Postings with consecutive ids; materialised once (checkpoint)."""
-        return L.number_postings(self.postings, self.start_id)
-
-    @cached_property
-    def numbered_legs(self) -> DataFrame:
-        return L.make_legs(self.numbered_postings, self.opening, literal=self.literal)
-
-    @cached_property
-    def _numbered_balanced(self) -> tuple[DataFrame, DataFrame]:
-        return L.leg_balances(self.numbered_legs)
+        Literal mode logs amounts in whole units.
+        """
+        rows = self.numbered_postings
+        if self.literal:
+            rows = rows.withColumn("amount", whole_units(F.col("amount")))
+        return rows.select("transaction_id", "day", "step", "payer_id", "receiver_id", "amount", "label")
 
     def running_balances(self) -> DataFrame:
-        legs = self._numbered_balanced[0]
-        return legs.select("transaction_id", "theatre_id", "day", "step", "delta", "balance")
+        return self.balanced_legs.select("transaction_id", "theatre_id", "day", "step", "delta", "balance")
 
     def ledger(self) -> DataFrame:
-        rows = L.ledger_rows(self.numbered_postings, self._numbered_balanced[0], self.opening, literal=self.literal)
+        rows = L.ledger_rows(self.numbered_postings, self.balanced_legs, self.opening, literal=self.literal)
         return rows.select(*L.LEDGER_COLUMNS)
 
 

@@ -51,8 +51,12 @@ def collapse_sales(sales: DataFrame) -> DataFrame:
 
 
 def collapse(df: DataFrame, table: str) -> DataFrame:
-    distinct = df.dropDuplicates()
-    return collapse_sales(distinct) if table == "ticket_sales" else distinct
+    """Exact repeats collapse to one row; sales also collapse by ``sale_id``.
+
+    For sales one aggregation does both, since exact copies of a sale share
+    its id and its earliest copy.
+    """
+    return collapse_sales(df) if table == "ticket_sales" else df.dropDuplicates()
 
 
 def _any_null(cols) -> Column:
