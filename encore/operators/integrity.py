@@ -163,26 +163,37 @@ def late_sales(raw_sales: DataFrame, lateness_seconds: int = 86400, bucket_secon
 
     A row's watermark is the greatest ``ts`` among rows received strictly
     earlier, minus the lateness.  The running maximum over arrival order is
-    split in two so no single task sees the whole feed: arrivals are
-    bucketed by ``received_at`` (``bucket_seconds``), each bucket's maximum
-    is carried forward over the bucket table (one row per bucket, bounded by
-    the feed's time span), and within a bucket a window over its own rows
-    adds the strictly earlier arrivals.
+    built in three levels so no task sees more than one second of arrivals:
+    the maximum per bucket (``bucket_seconds`` of ``received_at``) carried
+    forward over the bucket table (one row per bucket, bounded by the feed's
+    time span); within a bucket, the maximum per arrival second carried
+    forward over that bucket's seconds; within a second, a window over its
+    own rows.  A burst of arrivals in one hour is thus spread over its
+    seconds.
     """
+    micros = F.unix_micros("received_at")
     rows = raw_sales.select(
         "sale_id",
         "show_id",
         "ts",
         "received_at",
-        F.floor(F.unix_micros("received_at") / (bucket_seconds * 1_000_000)).alias("_bucket"),
-        F.unix_micros("received_at").alias("_recv"),
+        F.floor(micros / (bucket_seconds * 1_000_000)).alias("_bucket"),
+        F.floor(micros / 1_000_000).alias("_second"),
+        micros.alias("_recv"),
     )
     buckets = rows.groupBy("_bucket").agg(F.max("ts").alias("_bucket_max"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = buckets.select("_bucket", F.max("_bucket_max").over(before).alias("_carried"))
-    within = Window.partitionBy("_bucket").orderBy("_recv").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_inside", F.max("ts").over(within)).join(carried, "_bucket", "left")
-    highest = F.greatest(F.col("_carried"), F.col("_inside"))
+    seconds = rows.groupBy("_bucket", "_second").agg(F.max("ts").alias("_second_max"))
+    in_bucket = Window.partitionBy("_bucket").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    carried_seconds = seconds.select("_bucket", "_second", F.max("_second_max").over(in_bucket).alias("_carried_second"))
+    within = Window.partitionBy("_second").orderBy("_recv").rangeBetween(Window.unboundedPreceding, -1)
+    rows = (
+        rows.withColumn("_inside", F.max("ts").over(within))
+        .join(carried_seconds, ["_bucket", "_second"], "left")
+        .join(carried, "_bucket", "left")
+    )
+    highest = F.greatest(F.col("_carried"), F.col("_carried_second"), F.col("_inside"))
     watermark = highest - F.make_dt_interval(secs=F.lit(lateness_seconds))
     return (
         rows.withColumn("watermark", watermark)
