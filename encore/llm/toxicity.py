@@ -27,7 +27,7 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
 
 #: Documents that are read for training, at most, of each label, and the longest of them.
-PER_LABEL, LONGEST = 4000, 20_000
+PER_LABEL, LONGEST = 2000, 20_000
 
 #: Lengths of the word beginnings that count as features next to whole words: insults are inflected.
 STEMS = (4, 5)
@@ -75,11 +75,12 @@ def fit(texts: list[str], toxic: list[int], shares: dict[int, float], rounds: in
     does not excuse an insult, and pay ``penalty`` for their size, so words that
     tell little stay at zero.
     """
-    split = [[features(s) for s in SENTENCE.findall(t.lower())] or [set()] for t in texts]
-    number = {word: i for i, word in enumerate(telling([set().union(*d) for d in split], toxic))}
-    doc_of = np.repeat(np.arange(len(split)), [len(d) for d in split])
+    texts = [t.lower() for t in texts]
+    number = {word: i for i, word in enumerate(telling(texts, toxic))}
+    sentences = [SENTENCE.findall(t) or [""] for t in texts]
+    doc_of = np.repeat(np.arange(len(texts)), [len(d) for d in sentences])
     known = number.keys()
-    pairs = [(i, number[w]) for i, s in enumerate(s for d in split for s in d) for w in known & s]
+    pairs = [(i, number[w]) for i, s in enumerate(s for d in sentences for s in d) for w in known & features(s)]
     sentence, word = np.array(pairs, np.int64).reshape(-1, 2).T
 
     label = np.array(toxic, float)
@@ -90,7 +91,7 @@ def fit(texts: list[str], toxic: list[int], shares: dict[int, float], rounds: in
     momentum, scale = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):
         odds = theta[-1] + np.bincount(sentence, theta[word], len(doc_of))
-        clean = np.maximum(np.bincount(doc_of, np.logaddexp(0, odds), len(split)), 1e-12)
+        clean = np.maximum(np.bincount(doc_of, np.logaddexp(0, odds), len(texts)), 1e-12)
         pull = importance * np.where(label == 1, -1 / np.expm1(clean), 1.0)  # of the loss on each sentence's log chance
         by_sentence = pull[doc_of] / (1 + np.exp(-odds))
         slope = np.append(np.bincount(word, by_sentence[sentence], len(number)), by_sentence.sum())
@@ -103,17 +104,22 @@ def fit(texts: list[str], toxic: list[int], shares: dict[int, float], rounds: in
     return SentenceModel(float(theta[-1]), {w: float(x) for w, x in zip(number, theta, strict=False) if x > 1e-3})
 
 
-def telling(docs: list[set[str]], toxic: list[int]) -> list[str]:
-    """Features clearly more frequent in toxic documents than in others."""
-    counts = [Counter(w for d, y in zip(docs, toxic, strict=True) if y == k for w in d) for k in (0, 1)]
-    clean, bad = (max(1, sum(y == k for y in toxic)) for k in (0, 1))
-    found = []
-    for word, n in counts[1].items():
-        share = (n + counts[0][word]) / (clean + bad)
-        error = math.sqrt(share * (1 - share) * (1 / clean + 1 / bad))
-        if n > 1 and n / bad - counts[0][word] / clean > TELLING * error:
-            found.append(word)
-    return sorted(found)
+def telling(texts: list[str], toxic: list[int]) -> list[str]:
+    """Features clearly more frequent in toxic documents than in others.
+
+    Only those found in two toxic documents are counted in the others.
+    """
+    bad = Counter(w for t, y in zip(texts, toxic, strict=True) if y for w in features(t))
+    bad = {w: n for w, n in bad.items() if n > 1}
+    clean = Counter(w for t, y in zip(texts, toxic, strict=True) if not y for w in bad.keys() & features(t))
+    n_bad, n_clean = max(1, sum(toxic)), max(1, len(toxic) - sum(toxic))
+
+    def tells(word: str) -> bool:
+        share = (bad[word] + clean[word]) / (n_bad + n_clean)
+        error = math.sqrt(share * (1 - share) * (1 / n_clean + 1 / n_bad))
+        return bad[word] / n_bad - clean[word] / n_clean > TELLING * error
+
+    return sorted(filter(tells, bad))
 
 
 def held_out(doc_id) -> F.Column:
