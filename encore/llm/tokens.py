@@ -34,7 +34,7 @@ BEFORE_WORD = re.compile(r" (?=\S)")
 ODD_SPACE = re.compile(r" \s")
 
 #: Distinct pre-tokens a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 class Pieces(dict):
