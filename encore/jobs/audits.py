@@ -12,6 +12,7 @@ from encore.jobs.common import horizon_of
 from encore.operators import integrity as V
 from encore.operators.schedule import performance_days
 from encore.session import new_run_dir
+from encore.sources.ledger_store import read_written
 from encore.sources.raw import RawTables, read_raw
 from encore.sources.tables import Tables
 from encore.sources.validate import validate, write_validated
@@ -26,7 +27,7 @@ def load_validate_inputs(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or new_run_dir(spark, "load_validate_inputs")
     validated = validate(RawTables.read(spark, data_dir))
     write_validated(spark, validated, out)
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = read_written(spark, f"{out}/quarantine", "table_name string, reason string, row string")
     return quarantine.groupBy("table_name", "reason").count().withColumnRenamed("count", "n_rows")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from encore.functions.horizon import DEFAULT_END, DEFAULT_START, Horizon
 from encore.plans.settlement import Settlement
@@ -24,17 +24,11 @@ def state_dir(out_dir: str, through: dt.date) -> str:
     return f"{out_dir}/state/through={through.isoformat()}"
 
 
-def write_settlement(s: Settlement, out_dir: str, from_day=None) -> None:
+def write_settlement(s: Settlement, out_dir: str, from_day: dt.date | None = None) -> None:
     """Write a settlement's ledger (days >= ``from_day`` only, if given), budgets,
     ticket state and the marker to resume from."""
-    spark = s.tables.theatres.sparkSession
     ledger = s.ledger()
     if from_day is not None:
         ledger = ledger.where(ledger["day"] >= from_day)
-    write_ledger(ledger, f"{out_dir}/ledger")
-    budgets = s.closing_budgets()
-    save_state(spark, budgets, s.ticket_state(), s.numbered_postings, s.horizon.end, state_dir(out_dir, s.horizon.end))
-
-
-def select(df: DataFrame, columns) -> DataFrame:
-    return df.select(*columns)
+    write_ledger(ledger, f"{out_dir}/ledger", max(s.horizon.start, from_day or s.horizon.start), s.horizon.end)
+    save_state(s, state_dir(out_dir, s.horizon.end))

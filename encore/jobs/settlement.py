@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.functions.horizon import as_date
 from encore.jobs.common import horizon_of, settlement, state_dir, write_settlement
@@ -223,7 +222,7 @@ def backfill_ledger_days(
     if ledger_dir is None:
         write_settlement(settlement(spark, data_dir, start, end), target)
     s = settlement(spark, data_dir, start, end)
-    write_settlement(s, target, from_day=F.lit(first))
+    write_settlement(s, target, from_day=first)
     return read_ledger(spark, f"{target}/ledger")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.jobs.common import horizon_of
 from encore.session import new_run_dir
+from encore.sources.ledger_store import read_written
 from encore.sources.tables import Tables
 from encore.streaming.clean import clean_sales_table, run_clean_sales
 from encore.streaming.daily import DEFAULT_LATENESS, run_daily_sales
@@ -38,16 +39,17 @@ def stream_daily_sales(
     out = out_dir or new_run_dir(spark, "stream_daily_sales")
     sales = _feed(spark, data_dir, feed_dir, max_files_per_trigger)
     run_daily_sales(sales, f"{out}/daily", f"{out}/checkpoint", lateness).awaitTermination()
-    return spark.read.parquet(f"{out}/daily").select(*COUNT_COLUMNS)
+    return read_written(spark, f"{out}/daily", "show_id long, ticket_date date, day date, sold long").select(*COUNT_COLUMNS)
 
 
 def live_settlement(
-    spark: SparkSession, data_dir: str, start=None, end=None, lateness=DEFAULT_LATENESS, feed_dir=None, out_dir=None, max_files_per_trigger=None
+    spark: SparkSession, data_dir: str, start=None, end=None, lateness=DEFAULT_LATENESS, feed_dir=None, out_dir=None, max_files_per_trigger=None,
+    threshold=0,
 ):
     """Run live settlement of the streamed sales against the valid tables of ``data_dir``."""
     out = out_dir or new_run_dir(spark, "live_settlement")
     sales = _feed(spark, data_dir, feed_dir, max_files_per_trigger)
-    return run_live_settlement(Tables.load(spark, data_dir), sales, f"{out}/tables", f"{out}/checkpoint", lateness, horizon_of(start, end))
+    return run_live_settlement(Tables.load(spark, data_dir), sales, f"{out}/tables", f"{out}/checkpoint", lateness, horizon_of(start, end), threshold)
 
 
 def stream_reprice(spark: SparkSession, data_dir: str, start=None, end=None, lateness=DEFAULT_LATENESS, **kw) -> DataFrame:
@@ -65,10 +67,16 @@ def stream_reprice(spark: SparkSession, data_dir: str, start=None, end=None, lat
 def stream_ticket_postings(spark: SparkSession, data_dir: str, start=None, end=None, lateness=DEFAULT_LATENESS, **kw) -> DataFrame:
     """Ticket revenue postings of every closed day, appended as days close."""
     settler = live_settlement(spark, data_dir, start, end, lateness, **kw)
-    return spark.read.parquet(settler.path("ticket_postings")).select("day", "show_id", "ticket_date", "receiver_id", "amount")
+    schema = "day date, show_id long, ticket_date date, receiver_id long, amount decimal(18,2)"
+    return read_written(spark, settler.path("ticket_postings"), schema).select("day", "show_id", "ticket_date", "receiver_id", "amount")
 
 
 def stream_overdraft_alerts(spark: SparkSession, data_dir: str, start=None, end=None, lateness=DEFAULT_LATENESS, threshold=0, **kw) -> DataFrame:
-    """Legs after which a theatre's balance first reaches zero or below, as days close."""
-    settler = live_settlement(spark, data_dir, start, end, lateness, **kw)
-    return spark.read.parquet(settler.path("alerts")).select("theatre_id", "day", "step", "transaction_id", "delta", "balance")
+    """Legs after which a theatre's balance reaches ``threshold`` or below, having been above it.
+
+    A day's balances are final only when the day has closed, so an alert comes
+    after the end of its day plus the lateness allowed.
+    """
+    settler = live_settlement(spark, data_dir, start, end, lateness, threshold=threshold, **kw)
+    schema = "theatre_id long, day date, step int, transaction_id long, delta decimal(18,2), balance decimal(18,2)"
+    return read_written(spark, settler.path("alerts"), schema).select("theatre_id", "day", "step", "transaction_id", "delta", "balance")

@@ -74,10 +74,10 @@ def make_legs(postings: DataFrame, opening: DataFrame, literal: bool = False) ->
     ``opening_budget`` and ``primary`` (the leg whose balance the ledger row
     shows: the payer's if known, else the receiver's).
 
-    With ``literal``, only the lowest source key per theatre, day, step
-    (other than tickets) and side, among the rows the budget update matches,
-    changes the budget; the others keep a zero delta, as a joined UPDATE
-    changes each row once.
+    With ``literal``, only the posting with the lowest source key per theatre,
+    day, step (other than tickets) and side changes the budget, by its own
+    delta: if it is a home run's travel row, by nothing.  The others keep a
+    zero delta.
     """
     p = with_account_openings(postings, opening)
     pay = F.struct(
@@ -100,15 +100,9 @@ def make_legs(postings: DataFrame, opening: DataFrame, literal: bool = False) ->
         .select(*[c for c in p.columns if not c.startswith("_")], "_leg.*")
     )
     if literal:
-        # Travel rows of home runs are logged but never matched by the
-        # budget update, so they take no part in choosing the one row that is.
-        in_update = ~((F.col("step") == 1) & (F.col("k_host") == F.col("k_company")))
-        legs = legs.withColumn("_in_update", in_update)
-        w = Window.partitionBy("theatre_id", "day", "step", "side", "_in_update").orderBy(*SOURCE_KEY)
+        w = Window.partitionBy("theatre_id", "day", "step", "side").orderBy(*SOURCE_KEY)
         first = F.row_number().over(w) == 1
-        legs = legs.withColumn(
-            "delta", F.when((F.col("step") == 4) | first, F.col("delta")).otherwise(F.lit(0).cast(MONEY))
-        ).drop("_in_update")
+        legs = legs.withColumn("delta", F.when((F.col("step") == 4) | first, F.col("delta")).otherwise(F.lit(0).cast(MONEY)))
     return legs
 
 

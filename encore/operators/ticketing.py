@@ -87,8 +87,7 @@ def sales_by_ticket_day(sales: DataFrame, horizon: Horizon) -> DataFrame:
     """Tickets sold per (show, ticket date, UTC day) within the horizon.
 
     ``sales`` has one row per sale.  Null quantities count as 0, refunds are
-    negative.  The time bounds are plain timestamp comparisons, so they reach
-    the Parquet scan; the aggregate is partial on the map side.
+    negative.  The aggregate is partial on the map side.
     """
     lo = utc_midnight(horizon.start)
     hi = utc_midnight(horizon.end + dt.timedelta(days=1))

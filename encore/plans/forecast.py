@@ -24,7 +24,8 @@ from pyspark.sql.window import Window
 from encore.operators.ticketing import TICKET_KEY
 
 FEATURES = [
-    "capacity",
+    "known_capacity",
+    "capacity_unknown",
     "days_to_event",
     "sold_before",
     "occupancy_before",
@@ -40,18 +41,23 @@ def demand_features(priced: DataFrame) -> DataFrame:
     """Per ticket-day, the features known before the day's sales, and the label.
 
     Yesterday's sales are a lag over the ticket's days; a ticket's window
-    holds at most one row per horizon day.
+    holds at most one row per horizon day.  Ticket-days at a venue of unknown
+    capacity stay in: they take the mean capacity and are marked as unknown.
     """
+    mean = priced.agg(F.avg("capacity")).first()[0] or 1.0
+    capacity = F.coalesce(F.col("capacity").cast("double"), F.lit(float(mean)))
     by_day = Window.partitionBy(*TICKET_KEY).orderBy("day")
     sold_before = (F.col("sold_total") - F.col("sold_today")).cast("double")
     days_on_sale = (F.row_number().over(by_day) - 1).cast("double")
-    return priced.where(F.col("capacity").isNotNull()).select(
+    return priced.select(
         *TICKET_KEY,
         "day",
-        F.col("capacity").cast("double").alias("capacity"),
+        F.col("capacity").cast("int").alias("capacity"),
+        capacity.alias("known_capacity"),
+        F.col("capacity").isNull().cast("double").alias("capacity_unknown"),
         F.col("days_to_event").cast("double").alias("days_to_event"),
         sold_before.alias("sold_before"),
-        (sold_before / F.greatest(F.col("capacity").cast("double"), F.lit(1.0))).alias("occupancy_before"),
+        (sold_before / F.greatest(capacity, F.lit(1.0))).alias("occupancy_before"),
         F.coalesce(F.lag("sold_today").over(by_day), F.lit(0)).cast("double").alias("sold_yesterday"),
         days_on_sale.alias("days_on_sale"),
         (sold_before / F.greatest(days_on_sale, F.lit(1.0))).alias("rate_before"),
@@ -83,7 +89,7 @@ def demand_forecast(priced: DataFrame, holdout_from: dt.date, **params) -> DataF
     return model.transform(test).select(
         *TICKET_KEY,
         "day",
-        F.col("capacity").cast("int").alias("capacity"),
+        "capacity",
         F.col("days_to_event").cast("int").alias("days_to_event"),
         F.col("sold_before").cast("long").alias("sold_before"),
         F.col("sold_today").cast("long").alias("sold_today"),

@@ -146,27 +146,34 @@ class Settlement:
     def numbered_postings(self) -> DataFrame:
         """Postings with consecutive ids, materialised once (checkpoint).
 
-        Every ledger-derived frame reads from here: the plan upstream of the
-        postings is large, and cutting it once keeps both planning and
-        recovery after a lost executor cheap.
+        The ledger and all that is written with it read from here: the plan
+        upstream of the postings is large, and cutting it once keeps both
+        planning and recovery after a lost executor cheap.
         """
         return L.number_postings(self.postings, self.start_id)
 
-    @cached_property
-    def legs(self) -> DataFrame:
-        return L.make_legs(self.numbered_postings, self.opening, literal=self.literal)
+    @property
+    def movements(self) -> DataFrame:
+        """Postings for results that need no ids: the numbered ones if they are
+        there already, else the plain ones, which saves the global sort."""
+        return self.numbered_postings if "numbered_postings" in self.__dict__ else self.postings
 
-    @cached_property
-    def _balanced(self) -> tuple[DataFrame, DataFrame]:
-        return L.leg_balances(self.legs)
+    @property
+    def legs(self) -> DataFrame:
+        return L.make_legs(self.movements, self.opening, literal=self.literal)
 
     @property
     def balanced_legs(self) -> DataFrame:
-        return self._balanced[0]
+        return L.leg_balances(self.legs)[0]
 
     @property
     def day_totals(self) -> DataFrame:
-        return self._balanced[1]
+        return L.leg_balances(self.legs)[1]
+
+    @property
+    def numbered_legs(self) -> DataFrame:
+        """Balanced legs that carry their posting's id."""
+        return L.leg_balances(L.make_legs(self.numbered_postings, self.opening, literal=self.literal))[0]
 
     def closing_budgets(self, as_of=None) -> DataFrame:
         return L.closing_budgets(self.opening, self.legs, as_of)
@@ -176,16 +183,16 @@ class Settlement:
 
         Literal mode logs amounts in whole units.
         """
-        rows = self.numbered_postings
+        rows = self.movements
         if self.literal:
             rows = rows.withColumn("amount", whole_units(F.col("amount")))
-        return rows.select("transaction_id", "day", "step", "payer_id", "receiver_id", "amount", "label")
+        return rows.select("day", "step", "payer_id", "receiver_id", "amount", "label")
 
     def running_balances(self) -> DataFrame:
-        return self.balanced_legs.select("transaction_id", "theatre_id", "day", "step", "delta", "balance")
+        return self.numbered_legs.select("transaction_id", "theatre_id", "day", "step", "delta", "balance")
 
     def ledger(self) -> DataFrame:
-        rows = L.ledger_rows(self.numbered_postings, self.balanced_legs, self.opening, literal=self.literal)
+        rows = L.ledger_rows(self.numbered_postings, self.numbered_legs, self.opening, literal=self.literal)
         return rows.select(*L.LEDGER_COLUMNS)
 
 

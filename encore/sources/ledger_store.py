@@ -13,24 +13,53 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.ledger import LEDGER_COLUMNS
-from encore.plans.settlement import SettlementState
+from encore.plans.settlement import Settlement, SettlementState
 
 
-def write_ledger(ledger: DataFrame, path: str) -> None:
-    """Write ledger rows, replacing the days they cover and no others.
+LEDGER_SCHEMA = (
+    "transaction_id long, day date, payer_id long, receiver_id long, "
+    "balance decimal(18,2), amount decimal(18,2), label string"
+)
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table that a job wrote.  One without rows or files yet is an empty table."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if any(sign in str(err) for sign in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "Unable to infer schema")):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def write_ledger(ledger: DataFrame, path: str, start: dt.date, end: dt.date) -> None:
+    """Write the ledger of ``start`` to ``end``, replacing those days and no others.
+
+    A day that was written before and has no postings any more is replaced by a
+    marker row without id, which readers skip, as a write only replaces days it
+    has rows for.
 
     Rows are range-partitioned on ``transaction_id``, which grows with the
     day, so each task writes a contiguous run of days and a busy day is
     split across tasks instead of landing in one.
     """
-    n = max(1, int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spark = ledger.sparkSession
+    rows = ledger.select(*LEDGER_COLUMNS)
+    before = read_written(spark, path, LEDGER_SCHEMA).where(F.col("day").between(F.lit(start), F.lit(end)))
+    # At most one value per day of the horizon.
+    days = [r["day"] for r in before.select("day").distinct().collect()]
+    if days:
+        old = spark.createDataFrame([(d,) for d in days], "day date")
+        gone = old.join(rows.select("day").distinct(), "day", "left_anti")
+        rows = rows.unionByName(gone, allowMissingColumns=True)
+    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     (
-        ledger.select(*LEDGER_COLUMNS)
-        .repartitionByRange(n, "transaction_id")
+        rows.repartitionByRange(n, "transaction_id")
         .sortWithinPartitions("transaction_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -41,7 +70,7 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
 
 def read_ledger(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
     """The written ledger, optionally between two days (inclusive)."""
-    df = spark.read.parquet(path)
+    df = read_written(spark, path, LEDGER_SCHEMA).where(F.col("transaction_id").isNotNull())
     if start is not None:
         df = df.where(F.col("day") >= F.lit(start))
     if end is not None:
@@ -49,15 +78,18 @@ def read_ledger(spark: SparkSession, path: str, start=None, end=None) -> DataFra
     return df.select(*LEDGER_COLUMNS)
 
 
-def save_state(spark: SparkSession, budgets: DataFrame, tickets: DataFrame, last_id_of: DataFrame, through, path: str) -> None:
-    """Save closing budgets, ticket state and the last id for a later resume.
+def save_state(settlement: Settlement, path: str) -> None:
+    """Save closing budgets, ticket state and the last id used for a later resume.
 
-    ``last_id_of`` is the numbered ledger; its maximum id is saved.
+    A period without postings keeps the last id of the one before, so that
+    numbering goes on from there.
     """
+    budgets = settlement.closing_budgets()
     budgets.select("theatre_id", "opening_budget", "closing_budget").write.mode("overwrite").parquet(f"{path}/budgets")
-    tickets.write.mode("overwrite").parquet(f"{path}/tickets")
-    last = last_id_of.agg(F.coalesce(F.max("transaction_id"), F.lit(0)).cast("long").alias("last_id"))
-    last.select("last_id", F.lit(through).alias("through")).coalesce(1).write.mode("overwrite").parquet(f"{path}/marker")
+    settlement.ticket_state().write.mode("overwrite").parquet(f"{path}/tickets")
+    last = F.coalesce(F.max("transaction_id"), F.lit(settlement.start_id - 1)).cast("long").alias("last_id")
+    marker = settlement.numbered_postings.agg(last).select("last_id", F.lit(settlement.horizon.end).alias("through"))
+    marker.coalesce(1).write.mode("overwrite").parquet(f"{path}/marker")
 
 
 def load_state(spark: SparkSession, path: str, last_id: int | None = None) -> SettlementState:

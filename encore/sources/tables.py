@@ -40,12 +40,5 @@ class Tables:
         """Read the raw tables under ``data_dir`` and keep their valid rows."""
         return cls.from_validated(validate(RawTables.read(spark, data_dir)))
 
-    @classmethod
-    def read_written(cls, spark: SparkSession, valid_dir: str) -> "Tables":
-        """Read tables written by ``write_validated`` (folder ``<out>/valid``)."""
-        names = ("theatres", "shows", "productions", "bookings", "tickets", "sponsors")
-        frames = {n: spark.read.parquet(f"{valid_dir}/{n}") for n in names}
-        return cls(sales=spark.read.parquet(f"{valid_dir}/ticket_sales"), **frames)
-
     def with_sales(self, sales: DataFrame) -> "Tables":
         return Tables(self.theatres, self.shows, self.productions, self.bookings, self.tickets, self.sponsors, sales)

@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 
 from encore.functions.dates import utc_day
 from encore.sources.validate import collapse_sales
-from encore.streaming.settle import read_if_exists
+from encore.sources.ledger_store import read_written
 
 CLEAN_COLUMNS = ["sale_id", "show_id", "ticket_date", "ts", "first_received_at", "day", "quantity", "channel"]
 
+CLEAN_SCHEMA = (
+    "sale_id long, show_id long, ticket_date date, ts timestamp, first_received_at timestamp, day date, "
+    "quantity int, channel string"
+)
+
 
 class SalesUpserter:
     """``foreachBatch`` handler inserting sales not yet in the clean table."""
@@ -28,11 +33,9 @@ class SalesUpserter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark: SparkSession = batch.sparkSession
         first = collapse_sales(batch)
-        earlier = read_if_exists(spark, self.out)
-        if earlier is not None:
-            # Only the id column of earlier batches is read.
-            known = earlier.where(F.col("batch_id") < batch_id).select("sale_id")
-            first = first.join(known, "sale_id", "left_anti")
+        # Only the id column of earlier batches is read.
+        known = read_written(spark, self.out, f"batch_id long, {CLEAN_SCHEMA}").where(F.col("batch_id") < batch_id)
+        first = first.join(known.select("sale_id"), "sale_id", "left_anti")
         first.select(
             "sale_id",
             "show_id",
@@ -54,4 +57,4 @@ def run_clean_sales(sales: DataFrame, out_dir: str, checkpoint_dir: str, once: b
 
 
 def clean_sales_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select(*CLEAN_COLUMNS)
+    return read_written(spark, out_dir, CLEAN_SCHEMA).select(*CLEAN_COLUMNS)

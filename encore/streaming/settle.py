@@ -13,29 +13,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.horizon import Horizon
 from encore.plans.settlement import Settlement
-from encore.sources.ledger_store import load_state, save_state
+from encore.sources.ledger_store import load_state, read_written, save_state
 from encore.sources.tables import Tables
 from encore.streaming.daily import DEFAULT_LATENESS, closed_daily_sales
 
 COUNT_COLUMNS = ["show_id", "ticket_date", "day", "sold"]
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet table, or ``None`` while nothing has been written there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def overdraft_alerts(balanced_legs: DataFrame, threshold=0) -> DataFrame:
     """Legs after which a theatre's balance reaches ``threshold`` or below, having been above it.
 
@@ -68,6 +57,7 @@ class ClosedDaySettler:
         self.out = out_dir.rstrip("/")
         self.horizon = horizon or Horizon()
         self.threshold = threshold
+        self.query = None  # the streaming query that feeds this handler, once started
 
     def path(self, name: str, batch_id: int | None = None) -> str:
         root = f"{self.out}/{name}"
@@ -75,9 +65,7 @@ class ClosedDaySettler:
 
     def previous(self, spark: SparkSession, batch_id: int):
         """The progress row of the latest batch before ``batch_id``, if any."""
-        progress = read_if_exists(spark, self.path("progress"))
-        if progress is None:
-            return None
+        progress = read_written(spark, self.path("progress"), "batch_id long, through date")
         return progress.where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).first()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -108,8 +96,8 @@ class ClosedDaySettler:
         s.ticket_postings.select("day", "show_id", "ticket_date", "receiver_id", "amount").write.mode("overwrite").parquet(
             self.path("ticket_postings", batch_id)
         )
-        overdraft_alerts(s.balanced_legs, self.threshold).write.mode("overwrite").parquet(self.path("alerts", batch_id))
-        save_state(spark, s.closing_budgets(), s.ticket_state(), s.numbered_postings, end, self.path("state", batch_id))
+        overdraft_alerts(s.numbered_legs, self.threshold).write.mode("overwrite").parquet(self.path("alerts", batch_id))
+        save_state(s, self.path("state", batch_id))
         spark.range(1).select(F.lit(end).alias("through")).write.mode("overwrite").parquet(self.path("progress", batch_id))
 
     def close_out(self, spark: SparkSession, watermark: str | None, last_batch_id: int) -> None:
@@ -143,7 +131,8 @@ def run_live_settlement(
     """Run live settlement over a sales stream.
 
     With ``once`` the query works off what has arrived, stops, and settles
-    any trailing closed days without sales; otherwise it keeps running.
+    any trailing closed days without sales; otherwise it keeps
+    running, and the settler's ``query`` stops or awaits it.
     """
     settler = ClosedDaySettler(tables, out_dir, horizon, threshold)
     writer = (
@@ -153,9 +142,9 @@ def run_live_settlement(
         .outputMode("append")
     )
     if not once:
-        writer.start()
+        settler.query = writer.start()
         return settler
-    query = writer.trigger(availableNow=True).start()
+    settler.query = query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     progress = query.lastProgress
     if progress is not None:

@@ -10,7 +10,7 @@ from encore.jobs import forecast, settlement
 def test_forecast_covers_every_held_out_ticket_day(spark, small_dir):
     got = forecast.sales_demand_forecast(spark, small_dir)
     cut = forecast.DEFAULT_HOLDOUT_FROM
-    days = settlement.ticket_days(spark, small_dir).where((F.col("day") >= F.lit(cut)) & F.col("capacity").isNotNull())
+    days = settlement.ticket_days(spark, small_dir).where(F.col("day") >= F.lit(cut))
     key = ["show_id", "ticket_date", "day"]
     assert got.count() == got.select(*key).distinct().count()
     assert got.select(*key).exceptAll(days.select(*key)).count() == 0
