@@ -233,11 +233,11 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
 def without_near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
     """The rows of ``docs`` that stay: of each group of near copies, the one with the smallest id.
 
-    Of rows that repeat a ``doc_id`` one stays, and rows without ``doc_id`` go
-    only if another row has their fingerprint's group.
+    Of rows that repeat a ``doc_id`` one stays.  Rows without ``doc_id`` all stay.
     """
     groups = near_duplicates(docs, words, distance)
     stay = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")).checkpoint()
-    alone = docs.where("doc_id IS NULL").limit(0)
-    kept = docs.join(stay.select("doc_id"), "doc_id", "left_semi").unionByName(alone)
-    return kept if stay.where("rows > 1").isEmpty() else kept.dropDuplicates(["doc_id"])
+    kept = docs.join(stay.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    if not stay.where("rows > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id IS NULL"))

@@ -116,7 +116,9 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     found = simhash.near_duplicates(df).collect()
     assert {r["doc_id"]: r["simhash"] % 2**64 for r in found} == prints
     assert {r["doc_id"]: r["component_id"] for r in found} == group
-    assert sorted(r["doc_id"] for r in simhash.without_near_duplicates(df).collect()) == sorted(set(group.values()))
+    again = df.unionByName(df.limit(3)).unionByName(spark.createDataFrame([(None, docs[0], 0)], df.schema))
+    stay = [r["doc_id"] for r in simhash.without_near_duplicates(again).collect()]
+    assert stay.count(None) == 1 and sorted(i for i in stay if i is not None) == sorted(set(group.values()))
 
 
 def test_ring_keys_meet_for_every_pair_within_the_distance():
