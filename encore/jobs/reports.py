@@ -64,6 +64,11 @@ def approx_daily_sales_quantiles(spark: SparkSession, data_dir: str, start=None,
     return R.approx_daily_sales_quantiles(settlement(spark, data_dir, start, end))
 
 
+def show_payback(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Which shows have earned back their production and distribution costs on tour, and when."""
+    return R.show_payback(settlement(spark, data_dir, start, end))
+
+
 def heavy_hitter_shows(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Shows selling at least one percent of all tickets."""
     return R.heavy_hitter_shows(settlement(spark, data_dir, start, end))

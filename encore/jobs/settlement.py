@@ -11,15 +11,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.functions.horizon import as_date
 from encore.jobs.common import horizon_of, settlement, state_dir, write_settlement
 from encore.operators import schedule as S
 from encore.operators import ticketing as K
-from encore.operators.postings import RUN_KEY, TICKET_POSTING_COLUMNS
+from encore.operators.admission import admit_runs
+from encore.operators.corrections import revenue_corrections
+from encore.operators.postings import LABELS, RUN_KEY, TICKET_POSTING_COLUMNS
+from encore.plans.forward import as_sales, expected_demand, projection
 from encore.plans.settlement import Settlement, resume
-from encore.session import new_run_dir
-from encore.sources.ledger_store import load_state, read_ledger
+from encore.session import checkpoint_root, new_run_dir
+from encore.sources.ledger_store import load_state, read_ledger, save_state
+from encore.sources.raw import table_path
 from encore.sources.tables import Tables
 
 STEP_COLUMNS = ["day", "payer_id", "receiver_id", "amount", "label", *RUN_KEY]
@@ -226,6 +231,65 @@ def backfill_ledger_days(
     return read_ledger(spark, f"{target}/ledger")
 
 
+DEFAULT_CUTOFF = dt.date(2025, 12, 31)
+
+
+def forward_settlement(
+    spark: SparkSession, data_dir: str, start=None, end=None, cutoff=None, out_dir: str | None = None
+) -> DataFrame:
+    """Settle the days after ``cutoff`` with expected demand, and project budgets and first overdrafts.
+
+    Sales after ``cutoff`` are not looked at.  The projected ledger goes to a
+    folder of its own (``out_dir``), apart from any ledger of recorded sales.
+    Returns one row per valid theatre.
+    """
+    out = out_dir or new_run_dir(spark, "forward_settlement")
+    h, last = horizon_of(start, end), as_date(cutoff or DEFAULT_CUTOFF)
+    tables = Tables.load(spark, data_dir)
+    known = Settlement(tables, h.through(last))
+    save_state(known, f"{out}/known")
+    state = load_state(spark, f"{out}/known")
+    demand = as_sales(expected_demand(known.priced, resume(tables, h.end, state).ticket_days))
+    demand.write.mode("overwrite").parquet(f"{out}/demand")
+    later = resume(tables.with_sales(spark.read.parquet(f"{out}/demand")), h.end, state)
+    write_settlement(later, out)
+    return projection(later)
+
+
+def late_sale_corrections(
+    spark: SparkSession, data_dir: str, start=None, end=None, lateness_days: int = 1, out_dir: str | None = None
+) -> DataFrame:
+    """Ticket revenue owed for sales received after their day had closed, as postings of their own.
+
+    The ledger of closed days stays as it was written; the differences are
+    appended beside it, one posting per ticket-day.
+    """
+    out = out_dir or new_run_dir(spark, "late_sale_corrections")
+    s = settlement(spark, data_dir, start, end)
+    found = revenue_corrections(s.priced, s.tables.sales, lateness_days)
+    posted = found.withColumns({"payer_id": F.lit(None).cast("long"), "amount": F.col("correction"), "label": F.lit(LABELS[4])})
+    posted.write.mode("overwrite").parquet(f"{out}/corrections")
+    return spark.read.parquet(f"{out}/corrections").select(found.columns)
+
+
+def clash_free_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Booked runs with no venue playing two on one day, and which runs were refused for which.
+
+    Writes the admitted runs as a bookings table that the other jobs can read,
+    and the refused ones beside it.
+    """
+    out = out_dir or new_run_dir(spark, "clash_free_schedule")
+    bookings = Tables.load(spark, data_dir).bookings
+    checkpoint_root(spark)
+    decided = admit_runs(bookings).checkpoint()
+    decided.where("admitted").select(bookings.columns).write.mode("overwrite").parquet(table_path(out, "bookings"))
+    decided.where("NOT admitted").write.mode("overwrite").parquet(table_path(out, "refused"))
+    return decided.select(
+        "host_id", "company_id", "show_id", "date_start", "date_end", "admitted",
+        "blocker_company_id", "blocker_show_id", "blocker_date_end",
+    )
+
+
 def ledger_history(
     spark: SparkSession, data_dir: str, from_day=None, to_day=None, ledger_dir: str | None = None
 ) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from encore.jobs.common import horizon_of
 from encore.session import new_run_dir
-from encore.sources.ledger_store import read_written
+from encore.sources.ledger_store import read_ledger, read_written
 from encore.sources.tables import Tables
-from encore.streaming.clean import clean_sales_table, run_clean_sales
+from encore.streaming.clean import clean_sales_stream, clean_sales_table, run_clean_sales
 from encore.streaming.daily import DEFAULT_LATENESS, run_daily_sales
 from encore.streaming.feed import SALES_FILES, sales_stream
 from encore.streaming.settle import COUNT_COLUMNS, run_live_settlement
@@ -80,3 +80,20 @@ def stream_overdraft_alerts(spark: SparkSession, data_dir: str, start=None, end=
     settler = live_settlement(spark, data_dir, start, end, lateness, threshold=threshold, **kw)
     schema = "theatre_id long, day date, step int, transaction_id long, delta decimal(18,2), balance decimal(18,2)"
     return read_written(spark, settler.path("alerts"), schema).select("theatre_id", "day", "step", "transaction_id", "delta", "balance")
+
+
+def stream_ledger(
+    spark: SparkSession, data_dir: str, start=None, end=None, lateness=DEFAULT_LATENESS, feed_dir=None, out_dir=None, max_files_per_trigger=None
+) -> DataFrame:
+    """The full ledger, kept as the sales feed closes day after day.
+
+    The feed first goes into the clean sales table, which keeps the copy of
+    each sale that was received first; settlement streams from that table.
+    """
+    out = out_dir or new_run_dir(spark, "stream_ledger")
+    stream_clean_sales(spark, data_dir, feed_dir, f"{out}/sales", max_files_per_trigger)
+    clean = clean_sales_stream(spark, f"{out}/sales/clean")
+    settler = run_live_settlement(
+        Tables.load(spark, data_dir), clean, f"{out}/tables", f"{out}/checkpoint", lateness, horizon_of(start, end), with_ledger=True
+    )
+    return read_ledger(spark, settler.path("ledger"))

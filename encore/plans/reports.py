@@ -8,6 +8,8 @@ sort that numbering needs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -117,6 +119,33 @@ def show_revenue(s: Settlement) -> DataFrame:
     return sold.join(play, "show_id").select("show_id", "play_days", "n_ticket_days", "tickets_sold", "revenue")
 
 
+def show_payback(s: Settlement) -> DataFrame:
+    """Per valid show, its investment, what it earned on tour and the day it was paid back.
+
+    Earnings are what performing companies receive for the show minus what they
+    pay for it: an away host's staging money is income, staging at home a cost.
+    """
+    away = F.col("host_id") != F.col("company_id")
+    parts = [
+        s.travel.select("show_id", "day", (-F.col("amount")).alias("earned")),
+        s.staging.select("show_id", "day", F.when(away, F.col("amount")).otherwise(-F.col("amount")).alias("earned")),
+        s.fees.select("show_id", "day", (-F.col("amount")).alias("earned")),
+        s.ticket_postings.select("show_id", "day", F.col("amount").alias("earned")),
+    ]
+    # A show has one total per day of the horizon at most.
+    by_day = reduce(DataFrame.unionByName, parts).groupBy("show_id", "day").agg(F.sum("earned").alias("earned"))
+    upto = Window.partitionBy("show_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    invested = (F.col("production_cost") + F.col("distribution_cost")).cast(MONEY)
+    shows = s.tables.shows.select("show_id", invested.alias("investment"))
+    reached = F.when(F.col("so_far") >= F.col("investment"), F.col("day"))
+    return (
+        shows.join(by_day.withColumn("so_far", F.sum("earned").over(upto)), "show_id", "left")
+        .groupBy("show_id", "investment")
+        .agg(F.coalesce(F.sum("earned"), F.lit(0)).cast(MONEY).alias("earnings"), F.min(reached).alias("payback_day"))
+        .select("show_id", "investment", "earnings", (F.col("investment") - F.col("earnings")).cast(MONEY).alias("remaining"), "payback_day")
+    )
+
+
 def heavy_hitter_shows(s: Settlement, share: float = 0.01) -> DataFrame:
     """Shows selling at least ``share`` of all tickets.
 

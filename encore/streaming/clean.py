@@ -58,3 +58,12 @@ def run_clean_sales(sales: DataFrame, out_dir: str, checkpoint_dir: str, once: b
 
 def clean_sales_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_written(spark, out_dir, CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+
+
+def clean_sales_stream(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The clean table as a stream of the sales that each batch added.
+
+    An empty part makes sure that there is a folder to stream before the first sale.
+    """
+    spark.createDataFrame([], CLEAN_SCHEMA).write.mode("ignore").parquet(f"{out_dir}/batch_id=-1")
+    return spark.readStream.schema(f"{CLEAN_SCHEMA}, batch_id long").parquet(out_dir).select(*CLEAN_COLUMNS)

@@ -49,14 +49,16 @@ class ClosedDaySettler:
 
     Tables written under ``out_dir``, each partitioned by ``batch_id``:
     ``daily`` (closed-day totals), ``ticket_postings``, ``alerts``,
-    ``state`` (saved settlement state) and ``progress`` (the last day settled).
+    ``state`` (saved settlement state), ``progress`` (the last day settled)
+    and, if ``with_ledger`` is set, ``ledger`` (all five steps, also by day).
     """
 
-    def __init__(self, tables: Tables, out_dir: str, horizon: Horizon | None = None, threshold=0):
+    def __init__(self, tables: Tables, out_dir: str, horizon: Horizon | None = None, threshold=0, with_ledger: bool = False):
         self.tables = tables
         self.out = out_dir.rstrip("/")
         self.horizon = horizon or Horizon()
         self.threshold = threshold
+        self.with_ledger = with_ledger
         self.query = None  # the streaming query that feeds this handler, once started
 
     def path(self, name: str, batch_id: int | None = None) -> str:
@@ -97,6 +99,11 @@ class ClosedDaySettler:
             self.path("ticket_postings", batch_id)
         )
         overdraft_alerts(s.numbered_legs, self.threshold).write.mode("overwrite").parquet(self.path("alerts", batch_id))
+        if self.with_ledger:
+            # Only this batch's folder is replaced when the batch is replayed, whatever days it holds.
+            s.ledger().write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(
+                self.path("ledger", batch_id)
+            )
         save_state(s, self.path("state", batch_id))
         spark.range(1).select(F.lit(end).alias("through")).write.mode("overwrite").parquet(self.path("progress", batch_id))
 
@@ -127,6 +134,7 @@ def run_live_settlement(
     horizon: Horizon | None = None,
     threshold=0,
     once: bool = True,
+    with_ledger: bool = False,
 ) -> ClosedDaySettler:
     """Run live settlement over a sales stream.
 
@@ -134,7 +142,7 @@ def run_live_settlement(
     any trailing closed days without sales; otherwise it keeps
     running, and the settler's ``query`` stops or awaits it.
     """
-    settler = ClosedDaySettler(tables, out_dir, horizon, threshold)
+    settler = ClosedDaySettler(tables, out_dir, horizon, threshold, with_ledger)
     writer = (
         closed_daily_sales(sales, lateness, markers=True)
         .writeStream.foreachBatch(settler)
