@@ -1,7 +1,7 @@
 """Personal data replaced by surrogates of the same kind, in built-in functions only.
 
-Mail addresses, network addresses, card and phone numbers, secret keys and
-titled names are found by pattern.  Each distinct one gets a surrogate derived
+Mail addresses, network addresses, card and phone numbers, passwords, secret
+keys and titled names are found by pattern.  Each distinct one gets a surrogate derived
 from a secret key: a person keeps title, gender and script, a number its layout
 and check digit, an address its shape.  The same entity has the same surrogate
 in every document, however it is written, and no two entities share one.
@@ -36,8 +36,13 @@ SYLLABLES = {
 
 _ANY_TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 
+#: What stands before a password.
+PASSWORD = r"""(?i:password|passwd|pwd)(?: ?= ?|:)["']?"""
+
 #: What each kind looks like, in the order in which they are tried.
 PATTERNS = {
+    "password": rf"""(?<![\p{{L}}\p{{N}}]){PASSWORD}[^\s"']*[^\s"'.,;:!?)]""",
+    "access key": r"(?<![\p{L}\p{N}])(?:A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|AIza[A-Za-z0-9_-]{35})(?![\p{L}\p{N}])",
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?!\.?[0-9])",
@@ -56,13 +61,13 @@ MOST_TRIES = 30
 def kind_of(entity: Column) -> Column:
     """Which pattern an entity found by ``ANY`` belongs to."""
     kind = F.lit("person")
-    for name, sign in (("ssn", r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), ("phone", r"^[+(]"), ("ip", r"^[0-9]+(\.[0-9]+){3}$"), ("secret", r"^(?=.*[a-fA-F]|[0-9]{20})[0-9a-fA-F]{32,}$"), ("email", "@")):
+    for name, sign in (("ssn", r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), ("phone", r"^[+(]"), ("ip", r"^[0-9]+(\.[0-9]+){3}$"), ("secret", r"^(?=.*[a-fA-F]|[0-9]{20})[0-9a-fA-F]{32,}$"), ("email", "@"), ("access key", r"^(A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|AIza[A-Za-z0-9_-]{35})$"), ("password", f"^{PASSWORD}")):
         kind = F.when(entity.rlike(sign), name).otherwise(kind)
     return F.when(entity.rlike(r"^[0-9]([ -]?[0-9]){12,18}$"), "card").otherwise(kind)
 
 
 def identity(entity: Column, kind: Column) -> Column:
-    """What all ways of writing one entity have in common: digits of a number, lower-case text otherwise."""
+    """What all ways of writing one entity have in common: digits of a number, a password or key itself, lower-case text otherwise."""
     person = F.concat(
         F.when(entity.rlike(f"^(?:{'|'.join(TITLES['female'])})[. ]"), "female").otherwise("male"),
         F.regexp_replace(entity, r"^\S+", ""),
@@ -70,6 +75,8 @@ def identity(entity: Column, kind: Column) -> Column:
     return (
         F.when(kind.isin("card", "phone", "ssn"), F.regexp_replace(entity, "[^0-9]", ""))
         .when(kind == "person", person)
+        .when(kind == "password", F.regexp_replace(entity, f"^{PASSWORD}", ""))
+        .when(kind == "access key", entity)
         .otherwise(F.lower(entity))
     )
 
@@ -97,18 +104,22 @@ def surrogate(identity: Column, kind: Column, digest: Column, tries: Column) ->
     """The surrogate of an identity, in the same normal form."""
     places = F.sequence(F.lit(1), F.length(identity))
     tail = F.when(kind == "email", F.length(F.substring_index(identity, ".", -1)) + 1).otherwise(0)
-    head = F.when(kind.isin("card", "phone"), 1).otherwise(0)
+    head = F.when(kind.isin("card", "phone"), 1).when(kind == "access key", 4).otherwise(0)
+    hexadecimal = identity.rlike("^[0-9a-f]+$")
 
     def turned(i):
         old = F.substr(identity, i, F.lit(1))
         new = F.when(old.between("0", "9"), pick("0123456789", byte(digest, i)))
-        new = new.when((kind == "secret") & old.between("a", "f"), pick("abcdef", byte(digest, i)))
+        new = new.when(hexadecimal & old.between("a", "f"), pick("abcdef", byte(digest, i)))
         new = new.when(old.rlike(r"\p{IsCyrillic}"), pick("абвгдежзиклмнопрстуфхцчшщыэюя", byte(digest, i)))
         new = new.when(old.rlike(r"\p{IsGreek}"), pick("αβγδεζηθικλμνξοπρστυφχψω", byte(digest, i)))
         new = new.when(old.rlike(r"\p{L}"), pick("abcdefghijklmnopqrstuvwxyz", byte(digest, i)))
+        new = F.when(old != F.lower(old), F.upper(new)).otherwise(new)
         return F.when((i <= head) | (i > F.length(identity) - tail), old).otherwise(F.coalesce(new, old))
 
     text = F.array_join(F.transform(places, turned), "")
+    # Short passwords, and those of signs alone, may need more characters to get one of their own.
+    password = F.concat(text, F.substr(digest, F.lit(1), F.greatest(tries - 5, F.lit(0))))
     last = F.substr(text, F.length(text), F.lit(1)).cast("int")
     card = F.concat(
         F.substr(text, F.lit(1), F.length(text) - 1), F.pmod(last + digit_sum(identity) - digit_sum(text), F.lit(10)).cast("string")
@@ -121,7 +132,7 @@ def surrogate(identity: Column, kind: Column, digest: Column, tries: Column) ->
         return (low + wide % (high - low)).cast("string")
 
     ip = F.array_join(F.transform(F.split(identity, r"\."), octet), ".")
-    return F.when(kind == "ip", ip).when(kind == "card", card).when(kind == "person", person(identity, digest, tries)).otherwise(text)
+    return F.when(kind == "ip", ip).when(kind == "card", card).when(kind == "password", password).when(kind == "person", person(identity, digest, tries)).otherwise(text)
 
 
 def person(identity: Column, digest: Column, tries: Column) -> Column:
@@ -147,7 +158,9 @@ def written(entity: Column, kind: Column, new: Column) -> Column:
 
     text = F.array_join(F.transform(F.sequence(F.lit(1), F.length(entity)), character), "")
     name = F.concat(F.regexp_extract(entity, r"^\S+", 0), F.regexp_replace(new, r"^\S+", ""))
-    return F.when(kind == "ip", new).when(kind == "person", name).otherwise(text)
+    password = F.concat(F.regexp_extract(entity, f"^{PASSWORD}", 0), new)
+    as_is = kind.isin("ip", "access key")
+    return F.when(as_is, new).when(kind == "person", name).when(kind == "password", password).otherwise(text)
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
