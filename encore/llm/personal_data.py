@@ -37,7 +37,7 @@ SYLLABLES = {
 _ANY_TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 
 #: What stands before a password.
-PASSWORD = r"""(?i:password|passwd|pwd)(?: ?= ?|:)["']?"""
+PASSWORD = r"""(?i:password|passwd|pwd)(?: = |=|:)["']?"""
 
 #: What each kind looks like, in the order in which they are tried.
 PATTERNS = {
@@ -105,12 +105,12 @@ def surrogate(identity: Column, kind: Column, digest: Column, tries: Column) ->
     places = F.sequence(F.lit(1), F.length(identity))
     tail = F.when(kind == "email", F.length(F.substring_index(identity, ".", -1)) + 1).otherwise(0)
     head = F.when(kind.isin("card", "phone"), 1).when(kind == "access key", 4).otherwise(0)
-    hexadecimal = identity.rlike("^[0-9a-f]+$")
+    hexadecimal = identity.rlike("^[0-9a-fA-F]+$")
 
     def turned(i):
         old = F.substr(identity, i, F.lit(1))
         new = F.when(old.between("0", "9"), pick("0123456789", byte(digest, i)))
-        new = new.when(hexadecimal & old.between("a", "f"), pick("abcdef", byte(digest, i)))
+        new = new.when(hexadecimal & F.lower(old).between("a", "f"), pick("abcdef", byte(digest, i)))
         new = new.when(old.rlike(r"\p{IsCyrillic}"), pick("абвгдежзиклмнопрстуфхцчшщыэюя", byte(digest, i)))
         new = new.when(old.rlike(r"\p{IsGreek}"), pick("αβγδεζηθικλμνξοπρστυφχψω", byte(digest, i)))
         new = new.when(old.rlike(r"\p{L}"), pick("abcdefghijklmnopqrstuvwxyz", byte(digest, i)))
