@@ -9,6 +9,8 @@ in every document, however it is written, and no two entities share one.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,8 +56,8 @@ PATTERNS = {
 
 ANY = "|".join(PATTERNS.values())
 
-#: Retries after which an entity without a free surrogate is an error.
-MOST_TRIES = 30
+#: Tries in which surrogates keep the length of their entity.  Each later one makes them a character longer.
+SAME_LENGTH = 6
 
 
 def kind_of(entity: Column) -> Column:
@@ -101,7 +103,11 @@ def digit_sum(digits: Column) -> Column:
 
 
 def surrogate(identity: Column, kind: Column, digest: Column, tries: Column) -> Column:
-    """The surrogate of an identity, in the same normal form."""
+    """The surrogate of an identity, in the same normal form.
+
+    Short entities, and those of signs alone, may need more characters to get a
+    surrogate of their own.  Secrets and access keys are long enough as they are.
+    """
     places = F.sequence(F.lit(1), F.length(identity))
     tail = F.when(kind == "email", F.length(F.substring_index(identity, ".", -1)) + 1).otherwise(0)
     head = F.when(kind.isin("card", "phone"), 1).when(kind == "access key", 4).otherwise(0)
@@ -118,21 +124,28 @@ def surrogate(identity: Column, kind: Column, digest: Column, tries: Column) ->
         return F.when((i <= head) | (i > F.length(identity) - tail), old).otherwise(F.coalesce(new, old))
 
     text = F.array_join(F.transform(places, turned), "")
-    # Short passwords, and those of signs alone, may need more characters to get one of their own.
-    password = F.concat(text, F.substr(digest, F.lit(1), F.greatest(tries - 5, F.lit(0))))
-    last = F.substr(text, F.length(text), F.lit(1)).cast("int")
-    card = F.concat(
-        F.substr(text, F.lit(1), F.length(text) - 1), F.pmod(last + digit_sum(identity) - digit_sum(text), F.lit(10)).cast("string")
-    )
+    more = F.substr(digest, F.lit(1), F.greatest(tries - SAME_LENGTH + 1, F.lit(0)))
+    more_digits = F.translate(more, "abcdef", "012345")
+    before = F.when(kind == "email", more).otherwise("")
+    after = F.when(kind.isin("card", "phone", "ssn"), more_digits).when(kind == "password", more).otherwise("")
+    text = F.concat(before, text, after)
+
+    def checked(text):  # with the check digit that makes it as valid as before
+        last = F.substr(text, F.length(text), F.lit(1)).cast("int")
+        digit = F.pmod(last + digit_sum(identity) - digit_sum(text), F.lit(10)).cast("string")
+        return F.concat(F.substr(text, F.lit(1), F.length(text) - 1), digit)
+
+    card = F.element_at(F.transform(F.array(text), checked), 1)  # the text is made once, not at each use
 
     def octet(part, i):  # as many digits as before, unless no free address of that shape was found
-        low = F.when(tries > 5, 0).otherwise(F.element_at(F.array(F.lit(0), F.lit(10), F.lit(100)), F.length(part)))
-        high = F.when(tries > 5, 256).otherwise(F.element_at(F.array(F.lit(10), F.lit(100), F.lit(256)), F.length(part)))
+        low = F.when(tries >= SAME_LENGTH, 0).otherwise(F.element_at(F.array(F.lit(0), F.lit(10), F.lit(100)), F.length(part)))
+        high = F.when(tries >= SAME_LENGTH, 256).otherwise(F.element_at(F.array(F.lit(10), F.lit(100), F.lit(256)), F.length(part)))
         wide = byte(digest, i * 2) * 256 + byte(digest, i * 2 + 1)
         return (low + wide % (high - low)).cast("string")
 
     ip = F.array_join(F.transform(F.split(identity, r"\."), octet), ".")
-    return F.when(kind == "ip", ip).when(kind == "card", card).when(kind == "password", password).when(kind == "person", person(identity, digest, tries)).otherwise(text)
+    ip = F.when(tries >= 3 * SAME_LENGTH, F.concat(ip, F.lit("-"), more_digits)).otherwise(ip)  # hardly any address is free
+    return F.when(kind == "ip", ip).when(kind == "card", card).when(kind == "person", person(identity, digest, tries)).otherwise(text)
 
 
 def person(identity: Column, digest: Column, tries: Column) -> Column:
@@ -148,15 +161,25 @@ def person(identity: Column, digest: Column, tries: Column) -> Column:
 
 
 def written(entity: Column, kind: Column, new: Column) -> Column:
-    """A surrogate written the way the entity was: its separators, capitals and title."""
+    """A surrogate written the way the entity was: its separators, capitals and title.
+
+    What a surrogate has more than the entity stands before a mail address and
+    after a number.
+    """
+    number = kind.isin("card", "phone", "ssn")
+    digits = lambda part: F.length(F.regexp_replace(part, "[^0-9]", ""))
+    before = F.when(kind == "email", F.length(new) - F.length(entity)).otherwise(0)
+
     def character(i):
         old = F.substr(entity, i, F.lit(1))
-        at = F.when(kind.isin("card", "phone", "ssn"), F.length(F.regexp_replace(F.substr(entity, F.lit(1), i), "[^0-9]", ""))).otherwise(i)
+        at = F.when(number, digits(F.substr(entity, F.lit(1), i))).otherwise(i + before)
         put = F.substr(new, at, F.lit(1))
         put = F.when(old != F.lower(old), F.upper(put)).otherwise(put)
         return F.when(old.rlike(r"[\p{L}\p{N}]"), put).otherwise(old)
 
     text = F.array_join(F.transform(F.sequence(F.lit(1), F.length(entity)), character), "")
+    after = F.when(number, F.substr(new, digits(entity) + 1)).otherwise("")
+    text = F.concat(F.substr(new, F.lit(1), before), text, after)
     name = F.concat(F.regexp_extract(entity, r"^\S+", 0), F.regexp_replace(new, r"^\S+", ""))
     password = F.concat(F.regexp_extract(entity, f"^{PASSWORD}", 0), new)
     as_is = kind.isin("ip", "access key")
@@ -168,14 +191,15 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
 
     A surrogate that two entities drew, or that is itself an entity of the
     corpus, goes to nobody but the first of the two; the others draw again until
-    none is left.
+    none is left.  That ends for every shape, as later surrogates get longer.
     """
     wanted = entities.select("kind", "identity").distinct().checkpoint()
     real = wanted.select("kind", F.col("identity").alias("new"))
     left, settled = wanted, None
-    for tries in range(MOST_TRIES):
-        digest = F.sha2(F.concat_ws("\x1f", F.lit(key), "kind", "identity", F.lit(str(tries))), 512)
-        drawn = left.withColumn("new", surrogate(F.col("identity"), F.col("kind"), digest, F.lit(tries)))
+    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), "kind", "identity", F.col("tries").cast("string")), 512)
+    draw = surrogate(F.col("identity"), F.col("kind"), F.col("digest"), F.col("tries"))
+    for tries in count():
+        drawn = left.withColumn("tries", F.lit(tries)).withColumn("digest", digest).withColumn("new", draw)
         first = F.row_number().over(Window.partitionBy("kind", "new").orderBy("identity")) == 1
         taken = real if settled is None else real.unionByName(settled.select("kind", "new"))
         free = drawn.withColumn("first", first).where("first").drop("first").join(taken, ["kind", "new"], "left_anti")
@@ -184,7 +208,6 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
         left = left.join(free, ["kind", "identity"], "left_anti").checkpoint()
         if left.isEmpty():
             return settled
-    raise ValueError("some entities have no free surrogate; their kind has too few values")
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
