@@ -36,9 +36,6 @@ RULES = {
 #: Shares of the good documents that the ladder's steps reject by each rule, lenient to strict.
 STEPS = tuple(0.0005 * 1.3**i for i in range(18))
 
-#: Strata with most labelled documents that get cut-offs of their own; the others share one.
-STRATA = 50
-
 
 def counts(text: bytes) -> tuple[int, ...]:
     """The ``COUNTS`` of one text in UTF-8."""
@@ -154,11 +151,9 @@ def judge(docs: DataFrame, labels: DataFrame, limit: float = 0.02, error: float
     tested: dict[str | None, Counter] = {}
     for row in good.where(half == 1).groupBy("lang", first.alias("step")).count().collect():
         tested.setdefault(row["lang"], Counter())[row["step"]] += row["count"]
-    own = sorted(tested, key=lambda s: (-tested[s].total(), s is None, s or ""))[:STRATA]
-    rest = sum((tested[s] for s in tested.keys() - set(own)), Counter())
-    each = error / (len(own) + bool(rest))
-    allowed = F.lit(certified(rest, rest.total(), limit, each))
-    for lang in own:
-        step = certified(tested[lang], tested[lang].total(), limit, each)
-        allowed = F.when(F.col("lang").eqNullSafe(F.lit(lang)), step).otherwise(allowed)
-    return measured.withColumn("kept", ~F.col("base_failed") & (first > allowed))
+    each = error / max(1, len(tested))
+    steps = [(lang, certified(rejected_at, rejected_at.total(), limit, each)) for lang, rejected_at in tested.items()]
+    allowed = docs.sparkSession.createDataFrame(steps, "of_lang string, allowed int")
+    joined = measured.join(F.broadcast(allowed), F.col("lang").eqNullSafe(F.col("of_lang")), "left")
+    kept = ~F.col("base_failed") & (first > F.coalesce("allowed", F.lit(0)))
+    return joined.select(*measured.columns, kept.alias("kept"))
