@@ -41,6 +41,16 @@ _ANY_TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 #: What stands before a password.
 PASSWORD = r"""(?i:password|passwd|pwd)(?: = |=|:)["']?"""
 
+#: Ways to write a phone number: with the area in brackets or three longer groups after a country code, any groups
+#: after a country code, in North America, in pairs of digits, and with a leading zero.
+PHONES = (
+    r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|(?<=\+[0-9]{1,3}[ .-]?)[0-9]{2,4}[ .-]?)[0-9]{3,4}[ .-]?[0-9]{3,4}(?![\p{L}\p{N}])",
+    r"\+[1-9](?:[ .()-]{0,2}[0-9]){8,14}(?![\p{L}\p{N}])",
+    r"(?<![0-9][.,-])(?:1[ .-])?[2-9][0-9]{2}[ .-][0-9]{3}[ .-][0-9]{4}(?![\p{L}\p{N}])",
+    r"(?<![0-9][.,-])0[1-9](?<gap>[ .-])[0-9]{2}(?:\k<gap>[0-9]{2}){3}(?!\k<gap>?[\p{L}\p{N}])",
+    r"(?<![0-9][.,-])0[1-9][0-9]{0,3}[ -][0-9]{3,4}[ -]?[0-9]{3,4}(?![\p{L}\p{N}])",
+)
+
 #: What each kind looks like, in the order in which they are tried.
 PATTERNS = {
     "password": rf"""(?<![\p{{L}}\p{{N}}]){PASSWORD}[^\s"']*[^\s"'.,;:!?)]""",
@@ -49,7 +59,7 @@ PATTERNS = {
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?!\.?[0-9])",
     "card": r"(?<![\p{L}\p{N}+])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}\p{N}])",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|(?<=\+[0-9]{1,3}[ .-]?)[0-9]{2,4}[ .-]?)[0-9]{3,4}[ .-]?[0-9]{3,4}(?![\p{L}\p{N}])",
+    "phone": rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PHONES)})",
     "ssn": r"(?<![\p{L}\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}-])",
     "person": rf"(?<!\p{{L}})(?:{_ANY_TITLE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
@@ -63,7 +73,7 @@ SAME_LENGTH = 6
 def kind_of(entity: Column) -> Column:
     """Which pattern an entity found by ``ANY`` belongs to."""
     kind = F.lit("person")
-    for name, sign in (("ssn", r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), ("phone", r"^[+(]"), ("ip", r"^[0-9]+(\.[0-9]+){3}$"), ("secret", r"^(?=.*[a-fA-F]|[0-9]{20})[0-9a-fA-F]{32,}$"), ("email", "@"), ("access key", r"^(A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|AIza[A-Za-z0-9_-]{35})$"), ("password", f"^{PASSWORD}")):
+    for name, sign in (("phone", r"^[+(0-9]"), ("ssn", r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), ("ip", r"^[0-9]+(\.[0-9]+){3}$"), ("secret", r"^(?=.*[a-fA-F]|[0-9]{20})[0-9a-fA-F]{32,}$"), ("email", "@"), ("access key", r"^(A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|AIza[A-Za-z0-9_-]{35})$"), ("password", f"^{PASSWORD}")):
         kind = F.when(entity.rlike(sign), name).otherwise(kind)
     return F.when(entity.rlike(r"^[0-9]([ -]?[0-9]){12,18}$"), "card").otherwise(kind)
 
