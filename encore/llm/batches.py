@@ -55,3 +55,30 @@ class Packed:
         """The columns of all rows together, in the order they were declared."""
         whole = {name: b"".join(rows[name].to_pylist()) for name in self.kinds}
         return [whole[n] if kind == "bytes" else np.frombuffer(whole[n], kind) for n, kind in self.kinds.items()]
+
+
+class Remembered(dict):
+    """Answers that a worker keeps while they fit a bounded number of bytes.
+
+    Subclasses define ``answer(key)``.  Keys longer than ``LONGEST`` are worked
+    out each time, as in scripts without spaces they hardly occur again.
+    """
+
+    LONGEST, ROOM = 64, 128 << 20
+
+    #: Bytes that an entry takes besides its own characters: two objects and their place in the table.
+    ENTRY = 200
+
+    def __init__(self):
+        super().__init__()
+        self.used = 0
+
+    def __missing__(self, key):
+        found = self.answer(key)
+        if len(key) <= self.LONGEST:
+            self.used += self.ENTRY + 2 * len(key)
+            if self.used > self.ROOM:
+                self.clear()
+                self.used = self.ENTRY + 2 * len(key)
+            self[key] = found
+        return found

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import mixing, packing, personal_data, quality, repeated_text, simhash, tokens, toxicity, vector_search, warc
+from encore.llm import mixing, packing, personal_data, quality, repeated_text, simhash, subwords, tokens, toxicity, vector_search, warc
 from encore.session import new_run_dir
 from encore.sources.raw import table_path
 
@@ -25,8 +25,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def surrogate_key() -> str:
@@ -113,3 +113,10 @@ def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with personal data replaced by surrogates."""
     replaced = personal_data.replace_personal_data(read(spark, data_dir, "documents"), surrogate_key())
     return replaced.select("doc_id", "text", "n_replaced")
+
+
+def texts_as_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as ids of a lower-case tokenizer and back, with digests of both."""
+    file = tokenizer_file("word_bpe_49k.json")
+    decoded = subwords.decode(subwords.encode(read(spark, data_dir, "documents"), file), file)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

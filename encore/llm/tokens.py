@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from encore.llm.batches import slices, table
+from encore.llm.batches import Remembered, slices, table
 
 #: How byte-level BPE cuts text before it looks for pieces.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -33,19 +33,16 @@ BEFORE_WORD = re.compile(r" (?=\S)")
 #: White space after a space, which makes the cut less simple.
 ODD_SPACE = re.compile(r" \s")
 
-#: Distinct pre-tokens a worker remembers before it starts afresh.
-REMEMBERED = 600_000
 
-
-class Pieces(dict):
-    """From a pre-token without its leading space to what ``answer`` makes of its ids.
+class Pieces(Remembered):
+    """From a pre-token without its leading space to what ``summary`` makes of its ids.
 
     Words of Latin letters are split with the tokenizer's merges by tiktoken,
     which is much faster on single words; all others, and those that hold one of
     the tokenizer's special strings, by the tokenizer itself.
     """
 
-    def __init__(self, tokenizer_file: str, answer: Callable[[list[int]], object]):
+    def __init__(self, tokenizer_file: str, summary: Callable[[list[int]], object]):
         super().__init__()
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
@@ -55,27 +52,22 @@ class Pieces(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.quick = merges_only(spec["model"], set(self.special))
-        self.answer = answer
+        self.summary = summary
 
     def ids(self, text: str) -> list[int]:
         if self.quick is None or max(text, default="") >= "\u0250" or any(s in text for s in self.special):
             return self.tokenizer.encode(text, add_special_tokens=False).ids
         return self.quick.encode_ordinary(text)
 
-    def __missing__(self, word: str) -> object:
-        self[word] = found = self.answer(self.ids(" " + word))
-        return found
+    def answer(self, word: str) -> object:
+        return self.summary(self.ids(" " + word))
 
     def cut(self, text: str) -> tuple[object, list[str]]:
         """The answer for what precedes the first cut, and the pre-tokens after it."""
         first, *words = text.split(" ")
         if text.endswith(" ") or ODD_SPACE.search(text):
             first, *words = BEFORE_WORD.split(text)
-        return self.answer(self.ids(first)), words
-
-    def make_room(self) -> None:
-        if len(self) > REMEMBERED:
-            self.clear()
+        return self.summary(self.ids(first)), words
 
 
 def merges_only(model: dict, special: set[str]) -> tiktoken.Encoding | None:
@@ -104,7 +96,6 @@ def _piece_ids(tokenizer_file: str) -> Pieces:
 def text_ids(texts: list[str | None], tokenizer_file: str) -> Iterator[bytes]:
     """Each text's token ids as little-endian unsigned 32-bit numbers."""
     pieces = _piece_ids(tokenizer_file)
-    pieces.make_room()
     for text in texts:
         first, words = pieces.cut(text or "")
         yield first + b"".join(map(pieces.__getitem__, words))
@@ -126,7 +117,6 @@ def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _piece_counts(tokenizer_file)
         for batch in slices(batches):
-            pieces.make_room()
             totals = []
             for text in batch.column("text").to_pylist():
                 first, words = pieces.cut(text or "")
