@@ -46,6 +46,7 @@ def numbered(turns: DataFrame) -> DataFrame:
         named(F.octet_length(role).cast("string"), F.lit(":"), role, text).alias("name"),
         F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words"),
     )
+    rows = rows.checkpoint()  # sorting reads its input twice, and texts are large
     order = ["conv_id", F.asc_nulls_first("turn"), "name"]
     rows = rows.repartitionByRange(*order).withColumn("share", F.spark_partition_id()).checkpoint()
     shares = rows.groupBy("conv_id", "share").count()
