@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from encore.functions.horizon import DEFAULT_END, DEFAULT_START, Horizon
 from encore.plans.settlement import Settlement
 from encore.sources.ledger_store import save_state, write_ledger
+from encore.sources.sales_store import read_sales
 from encore.sources.tables import Tables
 
 
@@ -16,8 +17,18 @@ def horizon_of(start=None, end=None) -> Horizon:
     return Horizon(start or DEFAULT_START, end or DEFAULT_END)
 
 
-def settlement(spark: SparkSession, data_dir: str, start=None, end=None, literal: bool = False) -> Settlement:
-    return Settlement(Tables.load(spark, data_dir), horizon_of(start, end), literal=literal)
+def settlement(
+    spark: SparkSession, data_dir: str, start=None, end=None, literal: bool = False, sales_dir: str | None = None
+) -> Settlement:
+    """A settlement of the tables under ``data_dir``.
+
+    With ``sales_dir``, a store that ``merge_sales_store`` keeps, only the
+    horizon's days of sales are read; else the whole feed is.
+    """
+    tables, horizon = Tables.load(spark, data_dir), horizon_of(start, end)
+    if sales_dir is not None:
+        tables = tables.with_sales(read_sales(spark, sales_dir, horizon))
+    return Settlement(tables, horizon, literal=literal)
 
 
 def state_dir(out_dir: str, through: dt.date) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.jobs.common import settlement
 from encore.plans import reports as R
+from encore.plans import spread
 
 INSOLVENCY_THRESHOLD = -30000
 
@@ -186,3 +187,14 @@ def budget_reconciliation(spark: SparkSession, data_dir: str, start=None, end=No
     default = settlement(spark, data_dir, start, end)
     literal = settlement(spark, data_dir, start, end, literal=True)
     return R.budget_reconciliation(default, literal)
+
+
+def insolvency_spread(spark: SparkSession, data_dir: str, start=None, end=None, threshold=INSOLVENCY_THRESHOLD) -> DataFrame:
+    """Theatres that become insolvent when insolvent hosts stop paying staging, and since when."""
+    return spread.insolvency_spread(settlement(spark, data_dir, start, end), threshold)
+
+
+def ledger_subtotals(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Income and costs by theatre, city and network, by month and over the horizon, by label and in total."""
+    s = settlement(spark, data_dir, start, end)
+    return R.ledger_subtotals(s.entries(), s.tables.theatres)

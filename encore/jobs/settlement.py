@@ -13,18 +13,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.dates import utc_midnight
 from encore.functions.horizon import as_date
 from encore.jobs.common import horizon_of, settlement, state_dir, write_settlement
 from encore.operators import schedule as S
 from encore.operators import ticketing as K
 from encore.operators.admission import admit_runs
+from encore.operators.clearing import positions, transfers
 from encore.operators.corrections import revenue_corrections
 from encore.operators.postings import LABELS, RUN_KEY, TICKET_POSTING_COLUMNS
+from encore.operators.standing import standing_prices
 from encore.plans.forward import as_sales, expected_demand, projection
 from encore.plans.settlement import Settlement, resume
 from encore.session import checkpoint_root, new_run_dir
 from encore.sources.ledger_store import load_state, read_ledger, save_state
-from encore.sources.raw import table_path
+from encore.sources.ledger_versions import add_run, read_log, versions
+from encore.sources.raw import read_raw, table_path
+from encore.sources.sales_store import merge_sales
 from encore.sources.tables import Tables
 
 STEP_COLUMNS = ["day", "payer_id", "receiver_id", "amount", "label", *RUN_KEY]
@@ -79,9 +84,33 @@ def cumulative_sales(spark: SparkSession, data_dir: str, start=None, end=None) -
     return settlement(spark, data_dir, start, end).cumulative.select(*K.TICKET_DAY_KEY, "sold_today", "sold_total")
 
 
-def dynamic_price(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+def dynamic_price(spark: SparkSession, data_dir: str, start=None, end=None, sales_dir: str | None = None) -> DataFrame:
     """Each ticket-day repriced by occupancy and days to the event."""
-    return settlement(spark, data_dir, start, end).priced.select(*K.PRICED_COLUMNS)
+    return settlement(spark, data_dir, start, end, sales_dir=sales_dir).priced.select(*K.PRICED_COLUMNS)
+
+
+def price_at_sale(spark: SparkSession, data_dir: str, start=None, end=None, sales_dir: str | None = None) -> DataFrame:
+    """The price that stood when each ticket sale was made, next to the one it was settled at."""
+    s = settlement(spark, data_dir, start, end, sales_dir=sales_dir)
+    return standing_prices(s.tables.tickets, s.priced, s.tables.sales, s.horizon)
+
+
+#: From here on sales count as newly delivered unless the caller says otherwise.
+DEFAULT_NEW_FROM = dt.date(2026, 6, 1)
+
+
+def merge_sales_store(spark: SparkSession, data_dir: str, new_from=None, store_dir: str | None = None) -> DataFrame:
+    """Merge newly delivered sales into a store kept by day; returns the days that changed.
+
+    Sales received from ``new_from`` on are merged into the store at
+    ``store_dir``.  Without one, a store is first built from all earlier rows.
+    The days returned are those to settle again.
+    """
+    feed, since = read_raw(spark, data_dir, "ticket_sales"), utc_midnight(as_date(new_from or DEFAULT_NEW_FROM))
+    store = store_dir or new_run_dir(spark, "merge_sales_store")
+    if store_dir is None:
+        merge_sales(feed.where(F.col("received_at") < since), store)
+    return merge_sales(feed.where(F.col("received_at") >= since), store)
 
 
 def ticket_state(spark: SparkSession, data_dir: str, start=None, end=None, as_of=None) -> DataFrame:
@@ -160,19 +189,22 @@ def closing_budgets_literal(spark: SparkSession, data_dir: str, start=None, end=
     return s.closing_budgets(as_of)
 
 
-def _settle_and_write(spark, data_dir, start, end, literal, out_dir, name) -> DataFrame:
+def _settle_and_write(spark, data_dir, start, end, literal, out_dir, name, sales_dir=None) -> DataFrame:
     out = out_dir or new_run_dir(spark, name)
-    s = settlement(spark, data_dir, start, end, literal=literal)
+    s = settlement(spark, data_dir, start, end, literal=literal, sales_dir=sales_dir)
     write_settlement(s, out)
     return read_ledger(spark, f"{out}/ledger")
 
 
-def settle_period(spark: SparkSession, data_dir: str, start=None, end=None, out_dir: str | None = None) -> DataFrame:
+def settle_period(
+    spark: SparkSession, data_dir: str, start=None, end=None, out_dir: str | None = None, sales_dir: str | None = None
+) -> DataFrame:
     """Settle the horizon: write the numbered ledger by day, closing budgets and ticket state.
 
-    Returns the written ledger.
+    ``sales_dir`` names a sales store to read in place of the raw feed.  Returns
+    the written ledger.
     """
-    return _settle_and_write(spark, data_dir, start, end, False, out_dir, "settle_period")
+    return _settle_and_write(spark, data_dir, start, end, False, out_dir, "settle_period", sales_dir)
 
 
 def settle_period_literal(spark: SparkSession, data_dir: str, start=None, end=None, out_dir: str | None = None) -> DataFrame:
@@ -272,6 +304,31 @@ def late_sale_corrections(
     return spark.read.parquet(f"{out}/corrections").select(found.columns)
 
 
+#: Midnights (UTC) at which the ledger is settled unless the caller names others.
+DEFAULT_RUNS = (dt.date(2026, 1, 1), dt.date(2026, 4, 1), dt.date(2026, 7, 1))
+
+
+def ledger_as_known(spark: SparkSession, data_dir: str, start=None, end=None, runs=DEFAULT_RUNS, out_dir: str | None = None) -> DataFrame:
+    """Settle at several moments from the sales received by then, and keep every version of the ledger.
+
+    A run settles up to the day before it.  Returns all versions;
+    ``ledger_versions.as_known`` reads the ledger of any moment back.
+    """
+    out = f"{out_dir or new_run_dir(spark, 'ledger_as_known')}/versions"
+    tables, h = Tables.load(spark, data_dir), horizon_of(start, end)
+    for run in sorted(map(as_date, runs)):
+        last = min(run - dt.timedelta(days=1), h.end)
+        if last >= h.start:
+            received = tables.sales.where(F.col("received_at") < utc_midnight(run))
+            add_run(Settlement(tables.with_sales(received), h.through(last)).ledger(), out, run)
+    return versions(read_log(spark, out))
+
+
+def debt_clearing(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Transfers that clear the staging money theatres owe each other, fewer than there are theatres."""
+    return transfers(positions(settlement(spark, data_dir, start, end).staging))
+
+
 def clash_free_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Booked runs with no venue playing two on one day, and which runs were refused for which.
 

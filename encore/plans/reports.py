@@ -295,6 +295,30 @@ def monthly_theatre_pnl(ledger: DataFrame) -> DataFrame:
     )
 
 
+def ledger_subtotals(ledger: DataFrame, theatres: DataFrame) -> DataFrame:
+    """Income and costs of valid theatres at every level of place, time and label in one pass.
+
+    Entries are first summed by theatre, month and label, so that only those sums
+    are repeated for the twelve levels.  ``grouping`` tells a level's total from a
+    theatre without a city.
+    """
+    city = F.nullif(F.lower(F.trim("city")), F.lit("")).alias("city")
+    base = (
+        _sides(ledger, extra=(F.trunc("day", "month").alias("month"), "label"))
+        .join(theatres.select("theatre_id", city), "theatre_id")
+        .groupBy("theatre_id", "city", "month", "label")
+        .agg(F.sum("_in").alias("_in"), F.sum("_out").alias("_out"), F.count("*").alias("_n"))
+    )
+    places, times, labels = (["theatre_id", "city"], ["city"], []), (["month"], []), (["label"], [])
+    sets = [[F.col(c) for c in [*p, *t, *k]] for p in places for t in times for k in labels]
+    level = F.when(F.grouping("theatre_id") == 0, "theatre").when(F.grouping("city") == 0, "city").otherwise("network")
+    return (
+        base.groupingSets(sets, "theatre_id", "city", "month", "label")
+        .agg(level.alias("level"), money_sum("_in").alias("income"), money_sum("_out").alias("cost"), F.sum("_n").cast("long").alias("n_entries"))
+        .select("level", "city", "theatre_id", "month", "label", "income", "cost", "n_entries")
+    )
+
+
 def first_overdraft(s: Settlement, threshold=0) -> DataFrame:
     """First day each valid paying theatre's logged balance is at or below ``threshold``."""
     legs = s.balanced_legs.where((F.col("side") == "pay") & (F.col("balance") <= F.lit(threshold)))
