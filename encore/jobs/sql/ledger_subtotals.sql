@@ -1,5 +1,5 @@
 , entry AS (
-  SELECT t.theatre_id, CASE WHEN trim(lower(t.city), ' ') <> '' THEN trim(lower(t.city), ' ') END AS city,
+  SELECT t.theatre_id, trim(lower(t.city), ' ') AS city,
          CAST(date_trunc('month', l.day) AS DATE) AS month, l.label, l.income, l.cost
   FROM (SELECT payer_id AS id, day, label, 0 AS income, amount AS cost FROM v_ledger
         UNION ALL SELECT receiver_id, day, label, amount, 0 FROM v_ledger) l

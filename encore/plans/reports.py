@@ -302,7 +302,7 @@ def ledger_subtotals(ledger: DataFrame, theatres: DataFrame) -> DataFrame:
     are repeated for the twelve levels.  ``grouping`` tells a level's total from a
     theatre without a city.
     """
-    city = F.nullif(F.lower(F.trim("city")), F.lit("")).alias("city")
+    city = F.lower(F.trim("city")).alias("city")
     base = (
         _sides(ledger, extra=(F.trunc("day", "month").alias("month"), "label"))
         .join(theatres.select("theatre_id", city), "theatre_id")

@@ -1,8 +1,8 @@
 """Every version of the ledger through later settlements, to be read as of any past moment.
 
 Each settlement run adds one folder to a log and changes no other.  It holds the
-rows that the run gave new values, and a closing entry for each earlier version
-that it replaced or dropped.  A version's end is looked up when reading, so
+rows that the run gave new values, a closing entry for each earlier version that
+it replaced or dropped, and a row without id that marks the run.  A version's end is looked up when reading, so
 nothing written is ever deleted or rewritten by a later run.
 """
 
@@ -26,6 +26,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 def versions(log: DataFrame) -> DataFrame:
     """One row per ledger row and version: the ledger's columns, ``known_from`` and ``known_to``."""
+    log = log.where("transaction_id IS NOT NULL")
     ends = log.where("known_to IS NOT NULL").select("transaction_id", "known_from", "known_to")
     opened = log.where("known_to IS NULL").drop("known_to", "run")
     return opened.join(ends, ["transaction_id", "known_from"], "left").select(*LEDGER_COLUMNS, "known_from", "known_to")
@@ -62,4 +63,5 @@ def add_run(ledger: DataFrame, path: str, run: dt.date) -> None:
     now, never = utc_midnight(run), F.lit(None).cast("timestamp")
     entries = F.explode(F.array_compact(F.array(entry("old", F.col("known_from"), now), entry("new", now, never))))
     log = changed.select("transaction_id", entries.alias("e")).select("transaction_id", "e.values.*", "e.known_from", "e.known_to")
+    log = log.unionByName(spark.range(1).select(now.alias("known_from")), allowMissingColumns=True)
     log.select(*LEDGER_COLUMNS, "known_from", "known_to").write.mode("overwrite").parquet(f"{path}/run={run.isoformat()}")
