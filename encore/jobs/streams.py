@@ -18,7 +18,9 @@ from encore.sources.tables import Tables
 from encore.streaming.clean import clean_sales_stream, clean_sales_table, run_clean_sales
 from encore.streaming.daily import DEFAULT_LATENESS, run_daily_sales
 from encore.streaming.feed import SALES_FILES, sales_stream
+from encore.streaming.rushes import RUSH_SCHEMA, run_sales_rushes
 from encore.streaming.settle import COUNT_COLUMNS, run_live_settlement
+from encore.streaming.watch import ALERT_SCHEMA, OpenDayWatch, run_overdraft_watch
 
 
 def _feed(spark: SparkSession, data_dir: str, feed_dir: str | None, max_files_per_trigger: int | None) -> DataFrame:
@@ -71,15 +73,38 @@ def stream_ticket_postings(spark: SparkSession, data_dir: str, start=None, end=N
     return read_written(spark, settler.path("ticket_postings"), schema).select("day", "show_id", "ticket_date", "receiver_id", "amount")
 
 
-def stream_overdraft_alerts(spark: SparkSession, data_dir: str, start=None, end=None, lateness=DEFAULT_LATENESS, threshold=0, **kw) -> DataFrame:
-    """Legs after which a theatre's balance reaches ``threshold`` or below, having been above it.
+def stream_overdraft_alerts(
+    spark: SparkSession, data_dir: str, start=None, end=None, lateness_days: int = 1, threshold=0, feed_dir=None, out_dir=None,
+    max_files_per_trigger=None,
+) -> DataFrame:
+    """Days on which a theatre's balance falls to ``threshold`` or below, told while the day is open.
 
-    A day's balances are final only when the day has closed, so an alert comes
-    after the end of its day plus the lateness allowed.
+    Returns every change in order of ``batch_id``: an alert is ``raised`` by the
+    batch of sales that shows it, ``withdrawn`` if later sales or the closed day
+    say otherwise, and ``confirmed`` when its day closes.
     """
-    settler = live_settlement(spark, data_dir, start, end, lateness, threshold=threshold, **kw)
-    schema = "theatre_id long, day date, step int, transaction_id long, delta decimal(18,2), balance decimal(18,2)"
-    return read_written(spark, settler.path("alerts"), schema).select("theatre_id", "day", "step", "transaction_id", "delta", "balance")
+    out = out_dir or new_run_dir(spark, "stream_overdraft_alerts")
+    watch = OpenDayWatch(Tables.load(spark, data_dir), f"{out}/tables", horizon_of(start, end), lateness_days, threshold)
+    run_overdraft_watch(_feed(spark, data_dir, feed_dir, max_files_per_trigger), watch, f"{out}/checkpoint").awaitTermination()
+    return read_written(spark, watch.path("alerts"), f"batch_id long, {ALERT_SCHEMA}").select(
+        "theatre_id", "day", F.col("batch_id").cast("long").alias("batch_id"), "status", "balance"
+    )
+
+
+def stream_sales_rushes(
+    spark: SparkSession, data_dir: str, gap: str = "30 minutes", min_tickets: int = 20, lateness: str = DEFAULT_LATENESS, feed_dir=None,
+    out_dir=None, max_files_per_trigger=None,
+) -> DataFrame:
+    """Stretches in which a show sells at least ``min_tickets`` without a pause longer than ``gap``.
+
+    The feed first goes into the clean sales table, so each sale counts once, by
+    the copy received first, without a memory of all sale ids in the stream.
+    """
+    out = out_dir or new_run_dir(spark, "stream_sales_rushes")
+    stream_clean_sales(spark, data_dir, feed_dir, f"{out}/sales", max_files_per_trigger)
+    clean = clean_sales_stream(spark, f"{out}/sales/clean")
+    run_sales_rushes(clean, f"{out}/rushes", f"{out}/checkpoint", gap, min_tickets, lateness).awaitTermination()
+    return read_written(spark, f"{out}/rushes", RUSH_SCHEMA).select("show_id", "rush_start", "rush_end", "n_sales", "tickets")
 
 
 def stream_ledger(

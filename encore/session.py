@@ -23,6 +23,8 @@ DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A busy show's sessions are merged before they meet in one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Streaming state (the sale ids seen, open days' totals) lives on disk in
     # RocksDB instead of the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

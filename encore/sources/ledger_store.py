@@ -81,14 +81,14 @@ def read_ledger(spark: SparkSession, path: str, start=None, end=None) -> DataFra
 def save_state(settlement: Settlement, path: str) -> None:
     """Save closing budgets, ticket state and the last id used for a later resume.
 
-    A period without postings keeps the last id of the one before, so that
-    numbering goes on from there.
+    Ids have no gaps, so the last one follows from the number of postings, and
+    state can be saved without numbering them.
     """
     budgets = settlement.closing_budgets()
     budgets.select("theatre_id", "opening_budget", "closing_budget").write.mode("overwrite").parquet(f"{path}/budgets")
     settlement.ticket_state().write.mode("overwrite").parquet(f"{path}/tickets")
-    last = F.coalesce(F.max("transaction_id"), F.lit(settlement.start_id - 1)).cast("long").alias("last_id")
-    marker = settlement.numbered_postings.agg(last).select("last_id", F.lit(settlement.horizon.end).alias("through"))
+    last = (F.count("*") + settlement.start_id - 1).cast("long").alias("last_id")
+    marker = settlement.movements.agg(last).select("last_id", F.lit(settlement.horizon.end).alias("through"))
     marker.coalesce(1).write.mode("overwrite").parquet(f"{path}/marker")
 
 
