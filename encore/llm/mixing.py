@@ -83,12 +83,15 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int
     )
     if len(totals) <= FEW_SOURCES:
         plan = F.broadcast(plan)
-    copies = F.col("whole") + ((F.col("mix_hash") < F.col("below")) | (F.col("mix_hash") == F.col("last"))).cast("int")
-    return (
-        sized.join(plan, F.col("source").eqNullSafe(F.col("of_source")), "left")
-        .withColumn("copies", copies)
-        .withColumn("taken", F.col("size") * F.col("copies"))
-        .drop("of_source", "mix_hash", "whole", "below", "last")
+    copies = plan["whole"] + ((sized["mix_hash"] < plan["below"]) | (sized["mix_hash"] == plan["last"])).cast("int")
+    # Columns are named by their table, as ``docs`` may have any others.
+    return sized.join(plan, sized["source"].eqNullSafe(plan["of_source"]), "left").select(
+        *[sized[c] for c in docs.columns],
+        sized["size"],
+        plan["source_size"],
+        plan["target"],
+        copies.alias("copies"),
+        (sized["size"] * copies).alias("taken"),
     )
 
 
@@ -161,5 +164,5 @@ def closest(sized: DataFrame, limits: dict[str | None, tuple[int, float]]) -> di
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3) -> DataFrame:
     """The mix itself: each document as often as ``mix`` takes it, with the columns of ``docs``."""
-    planned = mix(docs, weights, most_repeats)
-    return planned.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    return mix(rows, weights, most_repeats).select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")

@@ -244,12 +244,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .groupBy(F.col("doc_id").alias("of_doc"))
         .agg(F.map_from_entries(F.collect_set(F.struct("entity", "new"))).alias("swap"))
     )
-    swapped = F.transform(mentions, lambda m: F.coalesce(F.try_element_at("swap", m), m))
+    swapped = F.transform(mentions, lambda m: F.coalesce(F.try_element_at(of_doc["swap"], m), m))
     rest = F.split("text", ANY, -1)
+    # Columns are named by their table, as ``docs`` may have any others.
     text = F.array_join(F.zip_with(rest, swapped, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    joined = docs.join(of_doc, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left")
-    touched = F.col("swap").isNotNull()
-    return joined.withColumns({
-        "text": F.when(touched, text).otherwise(F.col("text")),
-        "n_replaced": F.when(touched, F.coalesce(F.size(mentions), F.lit(0))).otherwise(0),
-    }).select(*docs.columns, "n_replaced")
+    touched = of_doc["swap"].isNotNull()
+    new = F.when(touched, text).otherwise(docs["text"]).alias("text")
+    return docs.join(of_doc, docs["doc_id"].eqNullSafe(of_doc["of_doc"]), "left").select(
+        *[new if c == "text" else docs[c] for c in docs.columns],
+        F.when(touched, F.coalesce(F.size(mentions), F.lit(0))).otherwise(0).alias("n_replaced"),
+    )

@@ -88,16 +88,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages written to web archives, equal contents once, and their record headers read back."""
+    """Pages written to web archives, equal contents once, and read back.
+
+    Length and digest of a response come from the payload that is stored; those
+    of a revisit, which has none, from its headers.
+    """
     path = new_run_dir(spark, "archives")
     warc.archive_pages(read(spark, data_dir, "pages"), path)
-    records = warc.read_archives(
-        spark, path, ["record_id", "record_type", "refers_to", "payload_digest", "payload_length"]
-    )
+    headers = ["record_id", "record_type", "refers_to"]
+    stored = warc.read_archives(spark, path, [*headers, "payload"]).where("record_type = 'response'")
+    again = warc.read_archives(spark, path, [*headers, "payload_digest", "payload_length"]).where("record_type = 'revisit'")
+    records = stored.select(
+        *headers, warc.base32(F.sha1("payload")).alias("payload_digest"), F.octet_length("payload").cast("long").alias("payload_length")
+    ).unionByName(again.withColumn("payload_digest", F.regexp_replace("payload_digest", "^sha1:", "")))
     return records.select(
         warc.page_of(F.col("record_id")).alias("page_id"),
         F.col("payload_length").alias("payload_bytes"),
-        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+        "payload_digest",
         "record_type",
         warc.page_of(F.col("refers_to")).alias("refers_to"),
     )

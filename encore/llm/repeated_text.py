@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.batches import Packed, slices
 from encore.llm.suffixes import Shard, words_of
+from encore.session import checkpoint_root
 
 #: Bytes of the runs that are hashed.
 RUN = 32
@@ -94,8 +95,8 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
 
     A null text counts as empty.  Rows without ``doc_id`` come first.  Exact
     repeats of a row are one document and keep the same bytes; rows that share an
-    id but not a text are compared with others as one document.  Other columns are
-    ignored, an empty table gives an empty result.
+    id, or have none, but differ in text are documents of their own, in the order
+    of a digest.  Other columns are ignored, an empty table gives an empty result.
 
     Texts are dealt to parts of bounded size by id.  Of equal stretches a part
     sends only the first on, as the others are repeats for certain, so a passage
@@ -107,6 +108,17 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
     )
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    documents = rows.select("doc_id", F.xxhash64("text").alias("digest")).distinct().groupBy("doc_id").count()
+    if not documents.where("count > 1").isEmpty():
+        # Ids do not tell documents apart, so each gets a number that sorts like its id.
+        checkpoint_root(docs.sparkSession)
+        numbers = rows.select("doc_id", digest).distinct().orderBy("doc_id", "digest")
+        numbers = numbers.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+        numbered = rows.withColumn("digest", digest).join(numbers, ["doc_id", "digest"]).select(F.col("number").alias("doc_id"), "text")
+        ids = numbers.select(F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("id"), F.col("number").alias("doc_id"))
+        cleaned = remove_repeats(numbered, width)
+        return cleaned.join(ids, "doc_id").select(F.col("id").alias("doc_id"), *cleaned.columns[1:])
     parts = max(16, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
     mixed = F.col("doc_id").bitwiseXOR(F.shiftrightunsigned("doc_id", MIX))
     texts = rows.withColumn("part", F.pmod(mixed, F.lit(parts)))

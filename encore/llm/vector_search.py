@@ -25,8 +25,8 @@ BLOCK, SHARD, QUERIES = 64, 8192, 8192
 #: Vectors and centres that the order of rows is fitted on.  It affects speed alone.
 SAMPLE, CENTRES = 4096, 64
 
-#: Weights are held to this size so that scores fit 64-bit integers.
-LARGEST = 1 << 26
+#: Most bytes of shard bounds that every task gets.  Beyond, queries go to all shards.
+BOUNDS = 64 << 20
 
 #: Below every score.
 LOWEST = -(1 << 62)
@@ -36,10 +36,9 @@ def weights(vectors: DataFrame, scale: int) -> DataFrame:
     """``vec_id, weights``: floor(scale * x) of each component; unusable vectors are left out."""
     x = F.col("embedding")
     usable = x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    held = lambda v: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(v.cast("double") * scale)))
     return (
         vectors.where(F.col("vec_id").isNotNull() & usable)
-        .select(F.col("vec_id").cast("long"), F.transform(x, lambda v: held(v).cast("int")).alias("weights"))
+        .select(F.col("vec_id").cast("long"), F.transform(x, lambda v: F.floor(v.cast("double") * scale)).alias("weights"))
         .groupBy("vec_id")
         .agg(F.min("weights").alias("weights"))
     )
@@ -113,52 +112,87 @@ def top_k(vectors: DataFrame, k: int = 20, scale: int = 64, every: int = 20) ->
 
     Vectors that are null or hold a null or non-finite component take no part,
     nor do rows without ``vec_id``.  Missing trailing components count as zero.
-    Rows that repeat a ``vec_id`` count once, with the least vector.  Components
-    beyond 2**26 after scaling count as that.  Other columns are ignored.
+    Rows that repeat a ``vec_id`` count once, with the least vector.  Vectors so
+    large that scores may not fit 64-bit integers raise an error.  Other columns
+    are ignored.
 
     A query first searches the shard that holds its own neighbourhood.  Its k-th
-    score there is the bar for all other shards, which return only what reaches
-    it.  Shards are equal in size: a common vector is spread over many.
+    score there is the bar for all other shards: it goes only to those whose
+    bounds reach it, and they return only what does.  Shards are equal in size: a
+    common vector is spread over many.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
     rows = weights(vectors, scale).checkpoint()
-    length = max(1, rows.agg(F.max(F.size("weights"))).first()[0] or 0)
-    padded = rows.withColumn("weights", F.concat("weights", F.array_repeat(F.lit(0), length - F.size("weights"))))
+    size = F.aggregate("weights", F.lit(0).cast("long"), lambda most, v: F.greatest(most, F.abs(v)))
+    length, largest = (max(1, found or 0) for found in rows.agg(F.max(F.size("weights")), F.max(size)).first())
+    if length * largest**2 >= 1 << 62:
+        raise ValueError(f"components of up to {largest / scale:g} give scores that may not fit 64-bit integers")
+    kind = "<i4" if largest < 1 << 31 else "<i8"
+    padded = rows.withColumn("weights", F.concat("weights", F.array_repeat(F.lit(0).cast("long"), length - F.size("weights"))))
     sample = padded.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("weights").collect()
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    placed = shards(padded, centres(np.array([r["weights"] for r in sample], float)))
+    placed = shards(padded, centres(np.array([r["weights"] for r in sample], float)), kind)
 
     queries = placed.where(F.col("vec_id") % every == 0)
     parts = -(-queries.count() // QUERIES)
-    near = search(placed, queries.withColumn("floor", F.lit(LOWEST)), ["shard"], k).checkpoint()
+    near = search(placed, queries.withColumn("floor", F.lit(LOWEST)), ["shard"], k, kind).checkpoint()
     bar = near.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
 
     last = placed.agg(F.max("shard")).first()[0]
-    others = F.filter(F.sequence(F.lit(0), F.lit(last)), lambda s: s != F.col("home"))
-    sent = (
-        queries.join(bar, F.col("vec_id") == F.col("query_id"), "left")
-        .withColumn("floor", F.coalesce("floor", F.lit(LOWEST)))
-        .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, parts))))
-        .withColumnRenamed("shard", "home")
-        .withColumn("shard", F.explode(others))
+    barred = queries.join(bar, F.col("vec_id") == F.col("query_id"), "left").select(
+        *queries.columns, F.coalesce("floor", F.lit(LOWEST)).alias("floor")
     )
+    if 2 * (last + 1) * length * np.dtype(kind).itemsize <= BOUNDS:
+        sent = useful_shards(barred, placed, kind)
+    else:
+        others = F.filter(F.sequence(F.lit(0), F.lit(last)), lambda s: s != F.col("home"))
+        sent = barred.withColumnRenamed("shard", "home").withColumn("shard", F.explode(others))
+    sent = sent.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, parts))))
     met = placed.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(0, parts - 1)).cast("long"))))
-    far = search(met, sent, ["shard", "part"], k)
+    far = search(met, sent, ["shard", "part"], k, kind)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return near.unionByName(far).withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def shards(padded: DataFrame, found: np.ndarray) -> DataFrame:
+def useful_shards(queries: DataFrame, placed: DataFrame, kind: str) -> DataFrame:
+    """Each query once for every other shard that may hold a score that reaches its ``floor``.
+
+    A shard's least and largest weight of each dimension bound all scores in it.
+    """
+
+    def extremes(rows: pa.Table) -> pa.Table:
+        vectors = matrix(rows, kind)
+        most, least = (f(vectors, axis=0).astype(kind).tobytes() for f in (np.max, np.min))
+        return pa.table({"shard": rows["shard"][:1], "most": pa.array([most]), "least": pa.array([least])})
+
+    found = placed.groupBy("shard").applyInArrow(extremes, "shard int, most binary, least binary").collect()  # within BOUNDS
+    shard = np.array([r["shard"] for r in found], np.int32)
+    most, least = (np.array([np.frombuffer(r[c], kind) for r in found], np.int64) for c in ("most", "least"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                asked = matrix(batch, kind)
+                bounds = np.maximum(asked, 0) @ most.T + np.minimum(asked, 0) @ least.T
+                useful = (bounds >= batch["floor"].to_numpy()[:, None]) & (batch["shard"].to_numpy()[:, None] != shard)
+                query, at = np.nonzero(useful)
+                sent = batch.take(pa.array(query))
+                yield sent.set_column(sent.schema.get_field_index("shard"), "shard", pa.array(shard[at]))
+
+    return queries.mapInArrow(run, queries.schema)
+
+
+def shards(padded: DataFrame, found: np.ndarray, kind: str) -> DataFrame:
     """``vec_id, vector, cluster, shard``: rows near the same centre share shards of equal size."""
     schema = pa.schema([("vec_id", pa.int64()), ("vector", pa.binary()), ("cluster", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                rows = batch.column("weights").flatten().to_numpy().astype("<i4").reshape(batch.num_rows, -1)
+                rows = batch.column("weights").flatten().to_numpy().astype(kind).reshape(batch.num_rows, -1)
                 cluster = closest(rows.astype(float), found).astype(np.int32)
                 vectors = [r.tobytes() for r in rows]
                 yield table(schema, vec_id=batch.column("vec_id"), vector=vectors, cluster=pa.array(cluster))
@@ -174,13 +208,13 @@ def shards(padded: DataFrame, found: np.ndarray) -> DataFrame:
     return placed.withColumn("shard", F.floor(position / SHARD).cast("int"))
 
 
-def search(rows: DataFrame, queries: DataFrame, keys: list[str], k: int) -> DataFrame:
+def search(rows: DataFrame, queries: DataFrame, keys: list[str], k: int, kind: str) -> DataFrame:
     """``query_id, vec_id, score``: each query's best in the shards it is sent to."""
 
     def run(there: pa.Table, asked: pa.Table) -> pa.Table:
         out: list[list[np.ndarray]] = [[], [], []]
         if there.num_rows and asked.num_rows:
-            vectors, wanted = matrix(there), matrix(asked)
+            vectors, wanted = matrix(there, kind), matrix(asked, kind)
             if float(np.abs(vectors).max()) * np.abs(wanted).max() * vectors.shape[1] < 2**53:  # floats are exact
                 vectors, wanted = vectors.astype(float), wanted.astype(float)
             blocks = Blocks(there["cluster"].to_numpy(), there["vec_id"].to_numpy(), vectors)
@@ -196,6 +230,6 @@ def search(rows: DataFrame, queries: DataFrame, keys: list[str], k: int) -> Data
     return sides.applyInArrow(run, "query_id long, vec_id long, score long")
 
 
-def matrix(rows: pa.Table) -> np.ndarray:
+def matrix(rows: pa.Table | pa.RecordBatch, kind: str) -> np.ndarray:
     vectors = b"".join(rows["vector"].to_pylist())
-    return np.frombuffer(vectors, "<i4").reshape(rows.num_rows, -1).astype(np.int64)
+    return np.frombuffer(vectors, kind).reshape(rows.num_rows, -1).astype(np.int64)

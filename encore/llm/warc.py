@@ -151,19 +151,31 @@ class WarcReader(DataSourceReader):
                 start, size = opened(peek)
                 unpacker = zlib.decompressobj(-15)
                 text, rest = b"", peek[start:]
+
+                def more(length: int, at: int = at) -> bytes:
+                    found = f.read(length)
+                    if not found:
+                        raise ValueError(f"{partition.path} ends within the record that starts at byte {at}")
+                    return found
+
                 while b"\r\n\r\n" not in text and not unpacker.eof:
                     text += unpacker.decompress(rest, 4096)
-                    rest = unpacker.unconsumed_tail or (b"" if unpacker.eof else f.read(PEEK))
+                    rest = unpacker.unconsumed_tail or (b"" if unpacker.eof else more(PEEK))
                 headers = parsed(text.partition(b"\r\n\r\n")[0])
                 row = {c: headers.get(h.lower()) for c, h in HEADERS.items()}
                 wanted = all(row[c] in values for c, values in self.wanted.items())
                 if size is None or wanted and "payload" in self.columns:
                     parts = [text]
                     while not unpacker.eof:
-                        parts.append(unpacker.decompress(rest or f.read(1 << 20)))
+                        parts.append(unpacker.decompress(rest or more(1 << 20)))
                         rest = b""
                     text = b"".join(parts)
-                    size = size or f.tell() - at - len(unpacker.unused_data) + 8
+                    check = unpacker.unused_data[:8]
+                    while len(check) < 8:
+                        check += more(8 - len(check))
+                    if struct.unpack("<II", check) != (zlib.crc32(text), len(text) & 0xFFFFFFFF):
+                        raise ValueError(f"{partition.path} holds a damaged record at byte {at}")
+                    size = size or f.tell() - at - max(0, len(unpacker.unused_data) - 8)
                 if wanted:
                     if "payload" in self.columns:
                         body = text.partition(b"\r\n\r\n")[2][: int(headers.get("content-length", 0))]
@@ -171,10 +183,14 @@ class WarcReader(DataSourceReader):
                     row["payload_length"] = int(row["payload_length"]) if row["payload_length"] else None
                     yield tuple(row[c] for c in self.columns)
                 at += size
+                if at > end:
+                    raise ValueError(f"{partition.path} ends within its last record")
 
 
 def opened(peek: bytes) -> tuple[int, int | None]:
     """Where a gzip member's data starts, and the member's length if it tells."""
+    if len(peek) < 18 or peek[:2] != b"\x1f\x8b":
+        raise ValueError("not a gzip member, or one that was cut short")
     flags, at, size = peek[3], 10, None
     if flags & 4:
         extra = peek[12 : 12 + struct.unpack_from("<H", peek, 10)[0]]

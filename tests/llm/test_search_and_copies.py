@@ -35,6 +35,21 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert rows(found, "query_id", "rank", "vec_id", "score") == sorted(expected, key=repr)
 
 
+def test_large_components_give_exact_scores_or_an_error(spark):
+    schema = "vec_id long, embedding array<double>"
+    large = spark.createDataFrame([(0, [1.0]), (1, [2e6]), (2, [3e6]), (3, [1e7])], schema)
+    assert rows(vector_search.top_k(large), "vec_id", "score") == [(1, 64 * 128_000_000), (2, 64 * 192_000_000), (3, 64 * 640_000_000)]
+    with pytest.raises(ValueError, match="64-bit"):
+        vector_search.top_k(spark.createDataFrame([(0, [1e12])], schema))
+
+
+def test_queries_go_only_to_shards_that_can_matter(spark):
+    placed = [(0, [9, 9], 0), (1, [8, 8], 0), (2, [1, 2], 1), (3, [-5, 40], 2)]
+    df = spark.createDataFrame([(i, np.array(v, "<i4").tobytes(), s) for i, v, s in placed], "vec_id long, vector binary, shard int")
+    sent = vector_search.useful_shards(df.where("vec_id = 0").selectExpr("*", "100L AS floor"), df, "<i4")
+    assert [r["shard"] for r in sent.collect()] == [2]
+
+
 def test_top_k_of_few_or_no_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     assert vector_search.top_k(spark.createDataFrame([], schema)).count() == 0
@@ -84,6 +99,16 @@ def test_repeated_text_equals_brute_force(spark, monkeypatch, shard):
     assert found.count() == len(docs) + 1
 
 
+def test_documents_without_an_id_of_their_own(spark):
+    passage = "a passage that several documents share, long enough to be found again anywhere in the corpus, word for word. " * 2
+    table = [(None, "one " + passage), (None, passage + "two, which is longer than the others"), (None, None), (7, "x" + passage), (7, "other"), (7, "x" + passage), (9, passage)]
+    found = repeated_text.remove_repeats(spark.createDataFrame(table, "doc_id long, text string"), 100).collect()
+    assert sorted((r["doc_id"] or 0, r["n_bytes"]) for r in found) == sorted((i or 0, len(t or "")) for i, t in table)
+    kept = [r for r in found if r["doc_id"] is None and r["n_removed"] < 130 and r["n_bytes"]]
+    assert len(kept) == 1  # the first of them in order keeps the passage once
+    assert {bytes(r["kept"]) for r in found if r["doc_id"] in (7, 9)} == {b"x", b"other", b""}
+
+
 def test_repeated_text_of_nothing(spark):
     assert repeated_text.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
