@@ -87,7 +87,12 @@ v_daily AS (
 v_cumulative AS (
   SELECT *, CAST(sum(sold_today) OVER (PARTITION BY show_id, ticket_date ORDER BY day) AS BIGINT) AS sold_total FROM v_daily
 ),
-v_priced AS (
+-- Literal ticket-days are those of shows whose id is a theatre's, with that theatre's capacity.
+all_cumulative AS (
+  SELECT *, false AS literal FROM v_cumulative
+  UNION ALL SELECT c.* REPLACE (t.capacity AS capacity), true FROM v_cumulative c JOIN v_theatres t ON t.theatre_id = c.show_id
+),
+all_priced AS (
   SELECT *, CASE tier
       WHEN 1 THEN CAST(trunc(price / 2) AS DECIMAL(18,2))
       WHEN 2 THEN CAST(round(price * 0.7, 0) AS DECIMAL(18,2))
@@ -99,9 +104,11 @@ v_priced AS (
         WHEN days_to_event = 0 AND capacity IS NOT NULL AND sold_total < 0.5 * capacity THEN 2
         WHEN days_to_event < 15 THEN 3
         ELSE 4 END AS tier
-    FROM v_cumulative
+    FROM all_cumulative
   )
 ),
+v_priced AS (SELECT * EXCLUDE (literal) FROM all_priced WHERE NOT literal),
+l_priced AS (SELECT * EXCLUDE (literal) FROM all_priced WHERE literal),
 v_due AS (
   SELECT s.sponsor_id, s.theatre_id, c.day, upper(rtrim(s.donation_type)) AS donation_type, s.amount
   FROM v_sponsors s JOIN calendar c ON s.anchor_date IS NOT NULL AND (

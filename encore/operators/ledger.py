@@ -76,8 +76,8 @@ def make_legs(postings: DataFrame, opening: DataFrame, literal: bool = False) ->
 
     With ``literal``, only the posting with the lowest source key per theatre,
     day, step (other than tickets) and side changes the budget, by its own
-    delta: if it is a home run's travel row, by nothing.  The others keep a
-    zero delta.
+    delta; the others keep a zero delta.  Travel rows of home runs change
+    nothing and are passed over in that choice.
     """
     p = with_account_openings(postings, opening)
     pay = F.struct(
@@ -100,7 +100,8 @@ def make_legs(postings: DataFrame, opening: DataFrame, literal: bool = False) ->
         .select(*[c for c in p.columns if not c.startswith("_")], "_leg.*")
     )
     if literal:
-        w = Window.partitionBy("theatre_id", "day", "step", "side").orderBy(*SOURCE_KEY)
+        home_travel = (F.col("step") == 1) & (F.col("k_host") == F.col("k_company"))
+        w = Window.partitionBy("theatre_id", "day", "step", "side").orderBy(home_travel, *SOURCE_KEY)
         first = F.row_number().over(w) == 1
         legs = legs.withColumn("delta", F.when((F.col("step") == 4) | first, F.col("delta")).otherwise(F.lit(0).cast(MONEY)))
     return legs

@@ -73,11 +73,11 @@ def test_closing_budgets(spark, data):
 
 
 def test_literal_budgets_change_once_a_day(spark, data):
-    # On 2 March the home run has company 1's lowest key: its travel row changes
-    # nothing, so the away travel of 40 is lost, and of the fees only its 8 counts.
+    # On 2 March company 1 pays its away travel of 40; of the fees only the home
+    # run's 8 counts, as it has the lowest key.
     # Nothing plays on 8 March, so the second pledge is lost too.
     got = {r["theatre_id"]: float(r["closing_budget"]) for r in settlement.closing_budgets_literal(spark, data, *SPAN).collect()}
-    assert got == {1: 996, 2: 455, 3: 96, 4: 250}
+    assert got == {1: 956, 2: 455, 3: 96, 4: 250}
 
 
 def test_ticket_state_and_overdraft(spark, data):
@@ -114,5 +114,5 @@ def test_days_that_lost_their_postings_are_cleared(spark, data, tmp_path):
 def test_nothing_to_report_is_an_empty_table(spark, data):
     assert audits.load_validate_inputs(spark, data).count() == 0
     assert settlement.settle_period(spark, data, day(20), day(22)).count() == 0
-    for job in (streams.stream_daily_sales, streams.stream_ticket_postings, streams.stream_overdraft_alerts):
+    for job in (streams.stream_daily_sales, streams.stream_ticket_postings, streams.stream_sales_rushes):
         assert job(spark, data, lateness="30 days").count() == 0
