@@ -1,10 +1,14 @@
 """Personal data replaced by surrogates of the same kind, in built-in functions only.
 
 Mail addresses, network addresses, card and phone numbers, passwords, secret
-keys and titled names are found by pattern.  Each distinct one gets a surrogate derived
+keys and names are found by pattern.  Each distinct one gets a surrogate derived
 from a secret key: a person keeps title, gender and script, a number its layout
 and check digit, an address its shape.  The same entity has the same surrogate
 in every document, however it is written, and no two entities share one.
+
+A person is found by a title or a common given name.  Given name and surname get
+surrogates of their own, and stand for each other's person wherever the document
+has them again: in full, with a title or bare.
 """
 
 from __future__ import annotations
@@ -18,10 +22,29 @@ from encore.session import checkpoint_root
 
 #: Titles by gender, as written before a name.
 TITLES = {
+    "any": ("Dr", "Doctor", "Prof", "Professor", "Доктор"),
     "male": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"),
     "female": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Sra", "Госпожа"),
 }
 
+#: Common given names by gender, which tell a name without a title.  Those that are ordinary words too are left out.
+COMMON = {
+    "male": (
+        "Adam", "Alan", "Albert", "Alexander", "Andrew", "Anthony", "Antonio", "Brian", "Carlos", "Charles", "Christopher",
+        "Daniel", "David", "Edward", "Eric", "François", "George", "Giovanni", "Hans", "Henry", "Jacques", "James", "Jan", "Jean",
+        "John", "José", "Joseph", "Juan", "Jürgen", "Karl", "Kevin", "Klaus", "Luis", "Martin", "Michael", "Mohammed", "Paul", "Peter",
+        "Philip", "Pierre", "Richard", "Robert", "Stephen", "Thomas", "William", "Wolfgang",
+        "Александр", "Алексей", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей",
+    ),
+    "female": (
+        "Agnieszka", "Alice", "Amanda", "Ana", "Angela", "Anna", "Barbara", "Camille", "Carmen", "Caroline", "Catherine", "Charlotte",
+        "Christine", "Claudia", "Deborah", "Elena", "Elizabeth", "Emily", "Emma", "Fatima", "Françoise", "Helen", "Ingrid", "Isabelle",
+        "Jane", "Jennifer", "Jessica", "Julia", "Karen", "Katarzyna", "Laura", "Linda", "Lisa", "Margaret", "Maria", "Marie", "Mary",
+        "Monika", "Nicole", "Olga", "Patricia", "Sabine", "Sandra", "Sarah", "Sophie", "Susan", "Ursula",
+        "Анна", "Екатерина", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Татьяна",
+    ),
+}
+
 #: Given names to choose from, by gender and script.
 GIVEN = {
     ("male", "latin"): ("Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Hugo", "Ivan", "Leo", "Marco", "Oscar", "Paul"),
@@ -38,6 +61,11 @@ SYLLABLES = {
 
 _ANY_TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 
+_COMMON = "|".join(n for names in COMMON.values() for n in names)
+
+#: A capitalised word, without what follows an apostrophe in small letters.
+WORD = r"\p{Lu}(?:\p{L}+|['’]\p{Lu}\p{L}+)(?:['’-]\p{Lu}\p{L}+)*"
+
 #: What stands before a password.
 PASSWORD = r"""(?i:password|passwd|pwd)(?: = |=|:)["']?"""
 
@@ -61,32 +89,59 @@ PATTERNS = {
     "card": r"(?<![\p{L}\p{N}+])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}\p{N}])",
     "phone": rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PHONES)})",
     "ssn": r"(?<![\p{L}\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}-])",
-    "person": rf"(?<!\p{{L}})(?:{_ANY_TITLE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "person": rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:(?:{_ANY_TITLE})\.? {WORD}(?: {WORD})?|(?:{_COMMON}) {WORD})",
 }
 
 ANY = "|".join(PATTERNS.values())
 
+#: Everything but persons, and all runs of capitalised words, in which a document's names are looked up.
+ANY_OR_WORDS = "|".join([*(p for kind, p in PATTERNS.items() if kind != "person"), rf"(?<![\p{{L}}\p{{N}}]){WORD}(?: {WORD})*"])
+
+#: What precedes the national part of a phone number: the country's code or the one for long distance, and a zero.
+BEFORE_NATIONAL = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})|1(?=[0-9]{10}$))?0?"
+
 #: Tries in which surrogates keep the length of their entity.  Each later one makes them a character longer.
 SAME_LENGTH = 6
 
 
 def kind_of(entity: Column) -> Column:
-    """Which pattern an entity found by ``ANY`` belongs to."""
+    """Which pattern an entity found by ``ANY`` belongs to; null for long numbers that cannot be cards."""
     kind = F.lit("person")
     for name, sign in (("phone", r"^[+(0-9]"), ("ssn", r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), ("ip", r"^[0-9]+(\.[0-9]+){3}$"), ("secret", r"^(?=.*[a-fA-F]|[0-9]{20})[0-9a-fA-F]{32,}$"), ("email", "@"), ("access key", r"^(A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|AIza[A-Za-z0-9_-]{35})$"), ("password", f"^{PASSWORD}")):
         kind = F.when(entity.rlike(sign), name).otherwise(kind)
-    return F.when(entity.rlike(r"^[0-9]([ -]?[0-9]){12,18}$"), "card").otherwise(kind)
+    digits = F.regexp_replace(entity, "[ -]", "")
+    # Book numbers and times have 13 digits but no leading 4, or a leading 1.  A card number of the usual length counts
+    # with a mistyped digit too, any other needs the right check digit.
+    card = digits.rlike("^([2-9][0-9]{15}|4[0-9]{12}|[2-9][0-9]{13,18})$") & (
+        (F.length(digits) == 16) | F.call_function("luhn_check", digits)
+    )
+    return F.when(entity.rlike(r"^[0-9]([ -]?[0-9]){12,18}$"), F.when(card, "card")).otherwise(kind)
+
+
+def entities_in(mention: Column) -> Column:
+    """``kind, entity`` of each entity in a match of ``ANY``: the names of a person, else the match itself."""
+    kind = kind_of(mention)
+    one = lambda kind, entity: F.struct(kind.alias("kind"), entity.alias("entity"))
+    words = F.split(F.regexp_replace(mention, rf"^(?:{_ANY_TITLE})\.? ", ""), " ")
+    given_kind = F.lit("name")
+    for gender in ("male", "female"):
+        given_kind = F.when(mention.rlike(rf"^(?:{'|'.join(TITLES[gender])})\.? "), f"{gender} name").otherwise(given_kind)
+    for gender in ("male", "female"):
+        given_kind = F.when(words[0].isin(*COMMON[gender]), f"{gender} name").otherwise(given_kind)
+    surname = one(F.lit("surname"), F.element_at(words, -1))
+    names = F.when(F.size(words) > 1, F.array(one(given_kind, words[0]), surname)).otherwise(F.array(surname))
+    return F.when(kind == "person", names).when(kind.isNotNull(), F.array(one(kind, mention)))
 
 
 def identity(entity: Column, kind: Column) -> Column:
-    """What all ways of writing one entity have in common: digits of a number, a password or key itself, lower-case text otherwise."""
-    person = F.concat(
-        F.when(entity.rlike(f"^(?:{'|'.join(TITLES['female'])})[. ]"), "female").otherwise("male"),
-        F.regexp_replace(entity, r"^\S+", ""),
-    )
+    """What all ways of writing one entity have in common.
+
+    That is the digits of a number (the national ones of a phone number), a
+    password or key itself, and lower-case text otherwise.
+    """
     return (
-        F.when(kind.isin("card", "phone", "ssn"), F.regexp_replace(entity, "[^0-9]", ""))
-        .when(kind == "person", person)
+        F.when(kind == "phone", F.regexp_replace(F.regexp_replace(entity, "[^0-9+]", ""), BEFORE_NATIONAL, ""))
+        .when(kind.isin("card", "ssn"), F.regexp_replace(entity, "[^0-9]", ""))
         .when(kind == "password", F.regexp_replace(entity, f"^{PASSWORD}", ""))
         .when(kind == "access key", entity)
         .otherwise(F.lower(entity))
@@ -155,45 +210,48 @@ def surrogate(identity: Column, kind: Column, digest: Column, tries: Column) ->
 
     ip = F.array_join(F.transform(F.split(identity, r"\."), octet), ".")
     ip = F.when(tries >= 3 * SAME_LENGTH, F.concat(ip, F.lit("-"), more_digits)).otherwise(ip)  # hardly any address is free
-    return F.when(kind == "ip", ip).when(kind == "card", card).when(kind == "person", person(identity, digest, tries)).otherwise(text)
+    return F.when(kind == "ip", ip).when(kind == "card", card).when(kind.endswith("name"), name(identity, kind, digest, tries)).otherwise(text)
 
 
-def person(identity: Column, digest: Column, tries: Column) -> Column:
-    """A name of the same gender, script and number of parts; longer if shorter ones were taken."""
+def name(identity: Column, kind: Column, digest: Column, tries: Column) -> Column:
+    """A given name of the same gender or a surname, in the same script; longer if shorter ones were taken."""
     found = F.lit(None).cast("string")
-    for (gender, script), given in GIVEN.items():
-        syllables = F.transform(F.sequence(F.lit(2), 4 + tries), lambda i: pick(SYLLABLES[script], byte(digest, i)))
-        surname = F.initcap(F.array_join(syllables, ""))
-        name = F.when(F.size(F.split(identity, " ")) > 2, F.concat_ws(" ", pick(given, byte(digest, 1)), surname)).otherwise(surname)
-        fits = identity.startswith(gender) & (identity.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic"))
-        found = F.when(fits, F.concat(F.lit(gender + " "), name)).otherwise(found)
+    for script, syllables in SYLLABLES.items():
+        made = lambda n: F.array_join(F.transform(F.sequence(F.lit(1), n), lambda i: pick(syllables, byte(digest, i))), "")
+        more = F.when(tries > 0, made(tries)).otherwise("")
+        new = made(tries + 3)
+        for kinds, genders in (("male name", ["male"]), ("female name", ["female"]), ("name", ["male", "female"])):
+            given = [n for gender in genders for n in GIVEN[gender, script]]
+            new = F.when(kind == kinds, F.concat(F.lower(pick(given, byte(digest, 0))), more)).otherwise(new)
+        found = F.when(identity.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic"), new).otherwise(found)
     return found
 
 
 def written(entity: Column, kind: Column, new: Column) -> Column:
-    """A surrogate written the way the entity was: its separators, capitals and title.
+    """A surrogate written the way the entity was: its separators and capitals.
 
     What a surrogate has more than the entity stands before a mail address and
-    after a number.
+    after a number.  What precedes the national part of a phone number stays.
     """
     number = kind.isin("card", "phone", "ssn")
     digits = lambda part: F.length(F.regexp_replace(part, "[^0-9]", ""))
     before = F.when(kind == "email", F.length(new) - F.length(entity)).otherwise(0)
+    country = F.when(kind == "phone", digits(entity) - F.length(identity(entity, kind))).otherwise(0)
 
     def character(i):
         old = F.substr(entity, i, F.lit(1))
-        at = F.when(number, digits(F.substr(entity, F.lit(1), i))).otherwise(i + before)
-        put = F.substr(new, at, F.lit(1))
+        at = F.when(number, digits(F.substr(entity, F.lit(1), i)) - country).otherwise(i + before)
+        put = F.when(at > 0, F.substr(new, at, F.lit(1))).otherwise(old)
         put = F.when(old != F.lower(old), F.upper(put)).otherwise(put)
         return F.when(old.rlike(r"[\p{L}\p{N}]"), put).otherwise(old)
 
     text = F.array_join(F.transform(F.sequence(F.lit(1), F.length(entity)), character), "")
-    after = F.when(number, F.substr(new, digits(entity) + 1)).otherwise("")
+    after = F.when(number, F.substr(new, digits(entity) - country + 1)).otherwise("")
     text = F.concat(F.substr(new, F.lit(1), before), text, after)
-    name = F.concat(F.regexp_extract(entity, r"^\S+", 0), F.regexp_replace(new, r"^\S+", ""))
+    name = F.when(entity == F.upper(entity), F.upper(new)).otherwise(F.initcap(new))
     password = F.concat(F.regexp_extract(entity, f"^{PASSWORD}", 0), new)
     as_is = kind.isin("ip", "access key")
-    return F.when(as_is, new).when(kind == "person", name).when(kind == "password", password).otherwise(text)
+    return F.when(as_is, new).when(kind.endswith("name"), name).when(kind == "password", password).otherwise(text)
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -224,33 +282,46 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with each entity in ``text`` replaced, and ``n_replaced``, the number of places.
 
     All other text stays as it is.  A null text stays null with 0 places.
-    Repeated rows are treated alike, other columns are kept (a column named
-    ``n_replaced`` is replaced), an empty table gives an empty result.  Names are
-    found after a title only.  Who holds ``key`` can link surrogates to
-    entities, so keep it secret.
+    Repeated rows are treated alike, other
+    columns are kept (a column named ``n_replaced`` is replaced), an empty table
+    gives an empty result.  A name counts from its first mention with a title or
+    after a common given name; all its words are then replaced throughout the
+    document where they are capitalised.  Who holds ``key`` can link surrogates
+    to entities, so keep it secret.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.drop("n_replaced")
-    mentions = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    found = docs.select("doc_id", F.explode(F.array_distinct(mentions)).alias("entity")).checkpoint()
-    kind = kind_of(F.col("entity"))
-    entities = found.select("entity").distinct().withColumn("kind", kind).withColumn("identity", identity(F.col("entity"), F.col("kind")))
-    entities = entities.checkpoint()
+    mentions = lambda pattern: F.regexp_extract_all(docs["text"], F.lit(pattern), F.lit(0))
+    found = docs.select("doc_id", F.explode(F.array_distinct(mentions(ANY))).alias("mention"))
+    found = found.select("doc_id", F.inline(entities_in(F.col("mention")))).distinct().checkpoint()
+    entities = found.select("kind", "entity").distinct().withColumn("identity", identity(F.col("entity"), F.col("kind"))).checkpoint()
     new = entities.join(surrogates(entities, key), ["kind", "identity"])
-    new = new.select("entity", written(F.col("entity"), F.col("kind"), F.col("new")).alias("new")).checkpoint()
+    new = new.select("kind", "entity", written(F.col("entity"), F.col("kind"), F.col("new")).alias("new")).checkpoint()
     of_doc = (
-        found.distinct()
-        .join(new, "entity")
+        found.join(new, ["kind", "entity"])
+        .groupBy("doc_id", "entity")
+        .agg(F.min(F.struct("kind", "new")).alias("by"))  # a word may be one person's given name and another's surname
         .groupBy(F.col("doc_id").alias("of_doc"))
-        .agg(F.map_from_entries(F.collect_set(F.struct("entity", "new"))).alias("swap"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("entity", "by.new"))).alias("swap"),
+            F.bool_or(F.col("by.kind").endswith("name")).alias("named"),
+        )
     )
-    swapped = F.transform(mentions, lambda m: F.coalesce(F.try_element_at(of_doc["swap"], m), m))
-    rest = F.split("text", ANY, -1)
+
+    def swapped(mention):
+        new_word = lambda word: F.coalesce(F.try_element_at(of_doc["swap"], word), word)
+        by_word = F.array_join(F.transform(F.split(mention, " "), new_word), " ")
+        return F.coalesce(F.try_element_at(of_doc["swap"], mention), by_word)
+
+    def replaced(pattern):
+        rest, new = F.split(docs["text"], pattern, -1), F.transform(mentions(pattern), swapped)
+        return F.array_join(F.zip_with(rest, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+    places = lambda pattern: F.size(F.filter(mentions(pattern), lambda m: swapped(m) != m))
     # Columns are named by their table, as ``docs`` may have any others.
-    text = F.array_join(F.zip_with(rest, swapped, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    touched = of_doc["swap"].isNotNull()
-    new = F.when(touched, text).otherwise(docs["text"]).alias("text")
+    by_need = lambda make: F.when(of_doc["named"], make(ANY_OR_WORDS)).when(of_doc["swap"].isNotNull(), make(ANY))
+    text = F.when(of_doc["swap"].isNotNull(), by_need(replaced)).otherwise(docs["text"]).alias("text")
     return docs.join(of_doc, docs["doc_id"].eqNullSafe(of_doc["of_doc"]), "left").select(
-        *[new if c == "text" else docs[c] for c in docs.columns],
-        F.when(touched, F.coalesce(F.size(mentions), F.lit(0))).otherwise(0).alias("n_replaced"),
+        *[text if c == "text" else docs[c] for c in docs.columns],
+        F.when(docs["text"].isNotNull(), F.coalesce(by_need(places), F.lit(0))).otherwise(0).alias("n_replaced"),
     )
