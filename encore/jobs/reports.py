@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.jobs.common import settlement
+from encore.jobs.common import horizon_of, settlement
 from encore.plans import reports as R
 from encore.plans import spread
+from encore.session import new_run_dir
+from encore.sources.attendance_store import attendance, write_attendance
 
 INSOLVENCY_THRESHOLD = -30000
 
@@ -65,6 +67,17 @@ def approx_daily_sales_quantiles(spark: SparkSession, data_dir: str, start=None,
     return R.approx_daily_sales_quantiles(settlement(spark, data_dir, start, end))
 
 
+def attendance_quantiles(spark: SparkSession, data_dir: str, start=None, end=None, out_dir: str | None = None) -> DataFrame:
+    """Median and 90th percentile of daily attendance per venue, by quarter and overall, from sketches kept by month.
+
+    The sketches stay in ``out_dir``, where ``attendance_store.attendance`` answers
+    for any other span of months without reading sales.
+    """
+    out = f"{out_dir or new_run_dir(spark, 'attendance_quantiles')}/attendance"
+    write_attendance(R.occupancy_by_host_day(settlement(spark, data_dir, start, end)), out)
+    return attendance(spark, out, horizon_of(start, end))
+
+
 def show_payback(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Which shows have earned back their production and distribution costs on tour, and when."""
     return R.show_payback(settlement(spark, data_dir, start, end))

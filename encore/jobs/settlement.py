@@ -26,7 +26,8 @@ from encore.operators.standing import standing_prices
 from encore.plans.forward import as_sales, expected_demand, projection
 from encore.plans.settlement import Settlement, resume
 from encore.session import checkpoint_root, new_run_dir
-from encore.sources.ledger_store import load_state, read_ledger, save_state
+from encore.sources.ledger_changes import changed_postings, write_sums
+from encore.sources.ledger_store import last_state_before, load_state, read_ledger, save_state, write_ledger
 from encore.sources.ledger_versions import add_run, read_log, versions
 from encore.sources.raw import read_raw, table_path
 from encore.sources.sales_store import merge_sales
@@ -244,7 +245,8 @@ DEFAULT_BACKFILL_FROM = dt.date(2026, 1, 1)
 
 
 def backfill_ledger_days(
-    spark: SparkSession, data_dir: str, start=None, end=None, from_day=None, out_dir: str | None = None, ledger_dir: str | None = None
+    spark: SparkSession, data_dir: str, start=None, end=None, from_day=None, out_dir: str | None = None, ledger_dir: str | None = None,
+    unchanged_before=None,
 ) -> DataFrame:
     """Re-settle from ``from_day`` and replace only those days of a written ledger.
 
@@ -252,17 +254,43 @@ def backfill_ledger_days(
     horizon is settled again on the current tables, but only partitions of
     days on or after ``from_day`` are rewritten.  Without ``ledger_dir`` a
     ledger is first written by a settlement of the same horizon.
+
+    A caller who knows that nothing changed before some day (``merge_sales_store``
+    reports the days that did) passes it as ``unchanged_before``.  Settling then
+    starts from the last state saved before that day, if there is one.
     """
     out = out_dir or new_run_dir(spark, "backfill_ledger_days")
     first = as_date(from_day or DEFAULT_BACKFILL_FROM)
     target = ledger_dir or out
     if ledger_dir is None:
         write_settlement(settlement(spark, data_dir, start, end), target)
-    s = settlement(spark, data_dir, start, end)
+    h = horizon_of(start, end)
+    saved = unchanged_before and last_state_before(spark, f"{target}/state", min(as_date(unchanged_before), first))
+    if saved and h.start <= saved < h.end:
+        s = resume(Tables.load(spark, data_dir), h.end, load_state(spark, state_dir(target, saved)))
+    else:
+        s = settlement(spark, data_dir, start, end)
     write_settlement(s, target, from_day=first)
     return read_ledger(spark, f"{target}/ledger")
 
 
+def ledger_changes(spark: SparkSession, data_dir: str, start=None, end=None, known_at=None, out_dir: str | None = None) -> DataFrame:
+    """Postings that sales received after a day add to or take from the ledger of the days before it.
+
+    Writes the ledger as it was settled at midnight UTC starting ``known_at`` and
+    as it is now, each with checksums by day, and compares the days that differ.
+    """
+    out = out_dir or new_run_dir(spark, "ledger_changes")
+    at = as_date(known_at or DEFAULT_BACKFILL_FROM)
+    tables, h = Tables.load(spark, data_dir), horizon_of(start, end)
+    h = h.through(min(at - dt.timedelta(days=1), h.end))
+    known = tables.with_sales(tables.sales.where(F.col("received_at") < utc_midnight(at)))
+    for path, seen in ((f"{out}/before", known), (f"{out}/after", tables)):
+        write_ledger(Settlement(seen, h).ledger(), f"{path}/ledger", h.start, h.end)
+        write_sums(spark, path, h.start, h.end)
+    return changed_postings(spark, f"{out}/before", f"{out}/after")
+
+
 DEFAULT_CUTOFF = dt.date(2025, 12, 31)
 
 

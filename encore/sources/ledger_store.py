@@ -104,3 +104,9 @@ def load_state(spark: SparkSession, path: str, last_id: int | None = None) -> Se
         last_id=int(marker["last_id"]) if last_id is None else last_id,
         through=through,
     )
+
+
+def last_state_before(spark: SparkSession, path: str, day: dt.date) -> dt.date | None:
+    """The last day before ``day`` that a settlement saved its state for."""
+    marker = read_written(spark, f"{path}/*/marker", "last_id long, through date")
+    return marker.where(F.col("through") < F.lit(day)).agg(F.max("through")).first()[0]
