@@ -5,6 +5,10 @@ is.  A logistic model scores each sentence by its words, the scores combine to
 the document's by noisy-or (one minus the chance that no sentence is toxic), and
 the model is fitted so that documents get the labels they have.  What it learns
 about sentences then shows which of them offend.
+
+What speaks against a sentence are its words alone.  The chance that a document
+is toxic without any known word counts once for the document, not once for each
+sentence, so a clean text stays clean at any length.
 """
 
 from __future__ import annotations
@@ -44,7 +48,10 @@ def features(sentence: str) -> set[str]:
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """Log-odds that a sentence is toxic: ``base`` plus the weights of its distinct words."""
+    """Log-odds that a sentence is toxic: ``base`` plus the weights of its distinct words.
+
+    ``base`` alone is also the log-odds of a document without known words.
+    """
 
     base: float
     weights: dict[str, float]
@@ -64,7 +71,8 @@ class SentenceModel:
         worst = max(range(len(odds)), key=odds.__getitem__)
         # Lowering may change the length of a text in a few scripts; then no place is given.
         at = spans[worst] if odds[worst] > self.base and len(lowered) == len(text) else None
-        return -math.expm1(-sum(math.log1p(math.exp(min(x, 500.0))) for x in odds)), at
+        unseen = math.log1p(math.exp(self.base))
+        return -math.expm1(-unseen - sum(math.log1p(math.exp(min(x, 500.0))) - unseen for x in odds)), at
 
 
 def fit(texts: list[str], toxic: list[int], shares: dict[int, float], rounds: int = 300, penalty: float = 5e-5) -> SentenceModel:
@@ -91,10 +99,12 @@ def fit(texts: list[str], toxic: list[int], shares: dict[int, float], rounds: in
     momentum, scale = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):
         odds = theta[-1] + np.bincount(sentence, theta[word], len(doc_of))
-        clean = np.maximum(np.bincount(doc_of, np.logaddexp(0, odds), len(texts)), 1e-12)
+        unseen = np.logaddexp(0, theta[-1])
+        clean = np.maximum(unseen + np.bincount(doc_of, np.logaddexp(0, odds) - unseen, len(texts)), 1e-12)
         pull = importance * np.where(label == 1, -1 / np.expm1(clean), 1.0)  # of the loss on each sentence's log chance
         by_sentence = pull[doc_of] / (1 + np.exp(-odds))
-        slope = np.append(np.bincount(word, by_sentence[sentence], len(number)), by_sentence.sum())
+        by_base = by_sentence.sum() + (pull.sum() - pull[doc_of].sum()) / (1 + np.exp(-theta[-1]))
+        slope = np.append(np.bincount(word, by_sentence[sentence], len(number)), by_base)
         momentum = 0.9 * momentum + 0.1 * slope
         scale = 0.99 * scale + 0.01 * slope**2
         rate = 0.1 / (np.sqrt(scale / (1 - 0.99**step)) + 1e-6)
