@@ -28,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by surrogates and bring ``n_chars`` up to date."""
-    replaced = personal_data.replace_personal_data(docs, queries.surrogate_key())
+    replaced = personal_data.replace_personal_data(docs, queries.surrogate_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

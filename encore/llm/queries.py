@@ -29,9 +29,16 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def surrogate_key() -> str:
-    """The secret that surrogates are derived from.  Set ``SURROGATE_KEY`` outside of trials."""
-    return os.environ.get("SURROGATE_KEY", "for trials only")
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that surrogates are derived from: the environment variable ``SURROGATE_KEY``.
+
+    Only a local master does without it, for trials, as anyone can link
+    surrogates that a known key made.
+    """
+    key = os.environ.get("SURROGATE_KEY")
+    if not key and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set SURROGATE_KEY to a secret before replacing personal data on a cluster")
+    return key or "for trials only"
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +125,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with personal data replaced by surrogates."""
-    replaced = personal_data.replace_personal_data(read(spark, data_dir, "documents"), surrogate_key())
+    replaced = personal_data.replace_personal_data(read(spark, data_dir, "documents"), surrogate_key(spark))
     return replaced.select("doc_id", "text", "n_replaced")
 
 
