@@ -9,6 +9,8 @@ environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +31,21 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
+def passing_key() -> str:
+    """A random secret that lasts as long as this process and is written nowhere."""
+    return secrets.token_hex(32)
+
+
 def surrogate_key(spark: SparkSession) -> str:
     """The secret that surrogates are derived from: the environment variable ``SURROGATE_KEY``.
 
-    Only a local master does without it, for trials, as anyone can link
-    surrogates that a known key made.
+    Set it to get the same surrogates in later runs.  Without it a cluster uses
+    a random one, as anyone can link surrogates that a known key made; only a
+    local master has a fixed one, for trials.
     """
-    key = os.environ.get("SURROGATE_KEY")
-    if not key and not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set SURROGATE_KEY to a secret before replacing personal data on a cluster")
-    return key or "for trials only"
+    trial = spark.sparkContext.master.startswith("local")
+    return os.environ.get("SURROGATE_KEY") or ("for trials only" if trial else passing_key())
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
