@@ -63,8 +63,9 @@ _ANY_TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 
 _COMMON = "|".join(n for names in COMMON.values() for n in names)
 
-#: A capitalised word, without what follows an apostrophe in small letters.
-WORD = r"\p{Lu}(?:\p{L}+|['’]\p{Lu}\p{L}+)(?:['’-]\p{Lu}\p{L}+)*"
+#: A capitalised word, without what follows an apostrophe in small letters.  Groups that may repeat without end are
+#: possessive here and below: others take stack for each repeat, so one text with a long list of names would fail a job.
+WORD = r"\p{Lu}(?:\p{L}+|['’]\p{Lu}\p{L}+)(?:['’-]\p{Lu}\p{L}+)*+"
 
 #: What stands before a password.
 PASSWORD = r"""(?i:password|passwd|pwd)(?: = |=|:)["']?"""
@@ -83,7 +84,7 @@ PHONES = (
 PATTERNS = {
     "password": rf"""(?<![\p{{L}}\p{{N}}]){PASSWORD}[^\s"']*[^\s"'.,;:!?)]""",
     "access key": r"(?<![\p{L}\p{N}])(?:A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|AIza[A-Za-z0-9_-]{35})(?![\p{L}\p{N}])",
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?!\.?[0-9])",
     "card": r"(?<![\p{L}\p{N}+])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}\p{N}])",
@@ -95,7 +96,7 @@ PATTERNS = {
 ANY = "|".join(PATTERNS.values())
 
 #: Everything but persons, and all runs of capitalised words, in which a document's names are looked up.
-ANY_OR_WORDS = "|".join([*(p for kind, p in PATTERNS.items() if kind != "person"), rf"(?<![\p{{L}}\p{{N}}]){WORD}(?: {WORD})*"])
+ANY_OR_WORDS = "|".join([*(p for kind, p in PATTERNS.items() if kind != "person"), rf"(?<![\p{{L}}\p{{N}}]){WORD}(?: {WORD})*+"])
 
 #: What precedes the national part of a phone number: the country's code or the one for long distance, and a zero.
 BEFORE_NATIONAL = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})|1(?=[0-9]{10}$))?0?"
