@@ -59,18 +59,20 @@ def transfers(positions: DataFrame) -> DataFrame:
     # A stretch belongs to the next end on its line, in this part or a later one.
     first = lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), F.col("total"))).alias(c)
     parts = ends.groupBy("part").agg(first("payer_id"), first("receiver_id"), F.max("total").alias("last"))
-    later = Window.orderBy("part").rowsBetween(1, Window.unboundedFollowing)
+    # Windows run from the last row to the first: frames that grow cost one step a row, frames that shrink start over at each.
+    downward = Window.orderBy(F.desc("part"))
+    later = downward.rowsBetween(Window.unboundedPreceding, -1)
     carried = parts.select(
         "part",
-        F.first("payer_id", ignorenulls=True).over(later).alias("next_payer"),
-        F.first("receiver_id", ignorenulls=True).over(later).alias("next_receiver"),
-        F.coalesce(F.lag("last").over(Window.orderBy("part")), F.lit(0)).alias("begin"),
+        F.last("payer_id", ignorenulls=True).over(later).alias("next_payer"),
+        F.last("receiver_id", ignorenulls=True).over(later).alias("next_receiver"),
+        F.coalesce(F.lead("last").over(downward), F.lit(0)).alias("begin"),
     )
-    here = Window.partitionBy("part").orderBy("total")
-    onward = here.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    begin = F.coalesce(F.lag("total").over(here), "begin")
+    here = Window.partitionBy("part").orderBy(F.desc("total"))
+    onward = here.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    begin = F.coalesce(F.lead("total").over(here), "begin")
     return ends.join(F.broadcast(carried), "part").select(
-        F.coalesce(F.first("payer_id", ignorenulls=True).over(onward), "next_payer").alias("payer_id"),
-        F.coalesce(F.first("receiver_id", ignorenulls=True).over(onward), "next_receiver").alias("receiver_id"),
+        F.coalesce(F.last("payer_id", ignorenulls=True).over(onward), "next_payer").alias("payer_id"),
+        F.coalesce(F.last("receiver_id", ignorenulls=True).over(onward), "next_receiver").alias("receiver_id"),
         (F.col("total") - begin).cast(MONEY).alias("amount"),
     )

@@ -80,6 +80,14 @@ def test_transfers_meet_every_position(spark):
     assert transfers(df.limit(0)).count() == 0
 
 
+def test_transfers_take_one_step_a_theatre(spark, capsys):
+    positions = spark.range(1, 9).selectExpr("id AS theatre_id", "CAST(if(id % 2 = 0, 1, -1) AS decimal(18,2)) AS position")
+    transfers(positions).explain()
+    plan = capsys.readouterr().out
+    # Frames that end with the last row are summed anew at each row.
+    assert "Window" in plan and "unboundedfollowing" not in plan
+
+
 def ledger(df):
     return canon_rows(map(tuple, df.collect()))
 
