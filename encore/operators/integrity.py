@@ -142,20 +142,26 @@ def runs_without_production(bookings: DataFrame, productions: DataFrame) -> Data
 
 
 def unmatched_sales(sales: DataFrame, tickets: DataFrame, performances: DataFrame, horizon) -> DataFrame:
-    """Sales settlement cannot count, with the first reason that applies."""
-    dated = sales.withColumn("day", utc_day("ts"))
+    """Sales settlement cannot count, with the first reason that applies.
+
+    The reason depends on a sale's ticket and day alone, so it is found once for
+    each ticket and day that sold.  Sales meet it by both, which spreads a show
+    with very many sales over its days instead of gathering it in one task.
+    """
+    key = ["show_id", "ticket_date", "day"]
+    dated = sales.withColumn("day", utc_day("ts")).select("sale_id", *key, "quantity")
     inside = F.col("day").between(F.lit(horizon.start), F.lit(horizon.end))
     known = tickets.select("show_id", "ticket_date", F.lit(True).alias("_ticket"))
     playing = performances.select("show_id", "day").distinct().withColumn("_plays", F.lit(True))
-    flagged = dated.join(known, ["show_id", "ticket_date"], "left").join(playing, ["show_id", "day"], "left")
+    sold = dated.select(*key).distinct().join(known, ["show_id", "ticket_date"], "left").join(playing, ["show_id", "day"], "left")
     reason = (
         F.when(~inside, F.lit("outside_horizon"))
         .when(F.col("_ticket").isNull(), F.lit("no_ticket"))
         .when(F.col("_plays").isNull(), F.lit("not_playing"))
     )
-    return flagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "sale_id", "show_id", "ticket_date", "day", "quantity", "reason"
-    )
+    found = sold.select(*[F.col(c).alias(f"_{c}") for c in key], reason.alias("reason")).where(F.col("reason").isNotNull())
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+    return dated.join(found, same).select("sale_id", *key, "quantity", "reason")
 
 
 def late_sales(raw_sales: DataFrame, lateness_seconds: int = 86400, bucket_seconds: int = 3600) -> DataFrame:

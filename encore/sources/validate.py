@@ -42,12 +42,13 @@ def collapse_sales(sales: DataFrame) -> DataFrame:
     """One row per ``sale_id``: the copy received first.
 
     Ties on ``received_at`` between differing copies resolve by the smallest
-    row, so the result never depends on partitioning.  ``min`` over a struct
-    aggregates partially on the map side.
+    row, so the result never depends on partitioning.  Few sales have copies,
+    so rows are dealt by sale first: aggregating before that would sort whole
+    files in memory and hardly drop a row.
     """
     rest = [c for c in sales.columns if c not in ("sale_id", "received_at")]
     first = F.min(F.struct("received_at", *rest)).alias("_first")
-    return sales.groupBy("sale_id").agg(first).select("sale_id", *[F.col(f"_first.{c}").alias(c) for c in sales.columns if c != "sale_id"])
+    return sales.repartition("sale_id").groupBy("sale_id").agg(first).select("sale_id", *[F.col(f"_first.{c}").alias(c) for c in sales.columns if c != "sale_id"])
 
 
 def collapse(df: DataFrame, table: str) -> DataFrame:

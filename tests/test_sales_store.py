@@ -67,3 +67,52 @@ def test_settlement_reads_only_its_days_and_gives_the_same_ledger(spark, odd_dir
     assert re.search(r"PartitionFilters: \[[^]]*>= 2025-05-01[^]]*<= 2025-05-31", plan)
     whole = settlement.price_at_sale(spark, odd_dir, sales_dir=store)
     assert canon_rows(map(tuple, whole.collect())) == canon_rows(map(tuple, settlement.price_at_sale(spark, odd_dir).collect()))
+
+
+def sale(sale_id, day, received, quantity=1):
+    at = dt.datetime(2025, 3, day, 12)
+    return (sale_id, 1, dt.date(2025, 3, 9), at, dt.datetime(2025, 4, received), quantity, "web")
+
+
+def test_earlier_copy_moves_a_sale_and_other_days_stay_as_written(spark, tmp_path):
+    store = str(tmp_path)
+    merge = lambda *rows: sorted(tuple(r) for r in merge_sales(spark.createDataFrame(rows, FEED), store).collect())
+    day = lambda d: dt.date(2025, 3, d)
+    assert merge(sale(1, 1, 5), sale(2, 2, 5, None), sale(3, 3, 5, 4)) == [(day(1), 0, 1, 0, 1), (day(2), 0, 1, 0, 0), (day(3), 0, 1, 0, 4)]
+    third = {f: t for f, t in files(store).items() if "day=2025-03-03" in f}
+    assert merge(sale(1, 2, 6, 9)) == []  # a later copy
+    assert merge(sale(1, 2, 4, 7), sale(1, 4, 8)) == [(day(1), 1, 0, 1, 0), (day(2), 1, 2, 0, 7)]
+    assert contents(stored_sales(spark, store)) == contents(spark.createDataFrame([sale(1, 2, 4, 7), sale(2, 2, 5, None), sale(3, 3, 5, 4)], FEED))
+    assert third.items() <= files(store).items()
+    assert merge(sale(1, 1, 3)) == [(day(1), 0, 1, 0, 1), (day(2), 2, 1, 7, 0)]
+    assert merge() == []
+
+
+def test_settlement_reads_only_its_days_and_gives_the_same_ledger(spark, odd_dir, tmp_path):
+    store, month = str(tmp_path / "store"), {"start": "2025-05-01", "end": "2025-05-31"}
+    merge_sales(read_raw(spark, odd_dir, "ticket_sales"), store)
+    stored = settlement.settle_period(spark, odd_dir, **month, sales_dir=store)
+    assert canon_rows(map(tuple, stored.collect())) == canon_rows(map(tuple, settlement.settle_period(spark, odd_dir, **month).collect()))
+    plan = settlement.dynamic_price(spark, odd_dir, **month, sales_dir=store)._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2025-05-01[^]]*<= 2025-05-31", plan)
+    whole = settlement.price_at_sale(spark, odd_dir, sales_dir=store)
+    assert canon_rows(map(tuple, whole.collect())) == canon_rows(map(tuple, settlement.price_at_sale(spark, odd_dir).collect()))
+
+
+SALES = "sale_id long, show_id long, ticket_date date, ts timestamp, received_at timestamp, quantity int, channel string"
+
+
+def sale(sale_id, show, day, quantity, received=None):
+    """A sale made up for the test."""
+    at = dt.datetime.fromisoformat(f"{day}T12:00:00+00:00")
+    return sale_id, show, dt.date(2025, 3, 9), at, received or at, quantity, "phone"
+
+
+def test_sales_are_dealt_before_copies_are_dropped(spark, capsys):
+    rows = [sale(1, 1, "2025-03-01", 2), sale(1, 1, "2025-03-01", 2), sale(2, 1, "2025-03-01", 3)]
+    first = collapse_sales(spark.createDataFrame(rows, FEED))
+    assert sorted((r["sale_id"], r["quantity"]) for r in first.collect()) == [(1, 2), (2, 3)]
+    capsys.readouterr()
+    first.explain()
+    # What stands below the exchange runs on whole files.
+    assert "Aggregate" not in capsys.readouterr().out.split("Exchange")[-1]
