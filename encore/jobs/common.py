@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 from encore.functions.horizon import DEFAULT_END, DEFAULT_START, Horizon
+from encore.operators.ticketing import added_up
 from encore.plans.settlement import Settlement
+from encore.session import new_run_dir
 from encore.sources.ledger_store import save_state, write_ledger
 from encore.sources.sales_store import read_sales
 from encore.sources.tables import Tables
@@ -31,6 +33,14 @@ def settlement(
     return Settlement(tables, horizon, literal=literal)
 
 
+def with_sales_added_up(tables: Tables, *apart: Column) -> Tables:
+    """``tables`` with the sales of each ticket and day added up and written, for jobs that settle them more than once."""
+    spark = tables.sales.sparkSession
+    path = new_run_dir(spark, "sales_added_up")
+    added_up(tables.sales, *apart).write.parquet(path)
+    return tables.with_sales(spark.read.parquet(path))
+
+
 def state_dir(out_dir: str, through: dt.date) -> str:
     return f"{out_dir}/state/through={through.isoformat()}"
 

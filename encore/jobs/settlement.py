@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.dates import utc_midnight
 from encore.functions.horizon import as_date
-from encore.jobs.common import horizon_of, settlement, state_dir, write_settlement
+from encore.jobs.common import horizon_of, settlement, state_dir, with_sales_added_up, write_settlement
 from encore.operators import schedule as S
 from encore.operators import ticketing as K
 from encore.operators.admission import admit_runs
@@ -343,8 +343,10 @@ def ledger_as_known(spark: SparkSession, data_dir: str, start=None, end=None, ru
     ``ledger_versions.as_known`` reads the ledger of any moment back.
     """
     out = f"{out_dir or new_run_dir(spark, 'ledger_as_known')}/versions"
-    tables, h = Tables.load(spark, data_dir), horizon_of(start, end)
-    for run in sorted(map(as_date, runs)):
+    runs, h = sorted(map(as_date, runs)), horizon_of(start, end)
+    known_by = [F.col("received_at") < utc_midnight(run) for run in runs]
+    tables = with_sales_added_up(Tables.load(spark, data_dir), *known_by)
+    for run in runs:
         last = min(run - dt.timedelta(days=1), h.end)
         if last >= h.start:
             received = tables.sales.where(F.col("received_at") < utc_midnight(run))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -99,6 +99,19 @@ def sales_by_ticket_day(sales: DataFrame, horizon: Horizon) -> DataFrame:
     )
 
 
+def added_up(sales: DataFrame, *apart: Column) -> DataFrame:
+    """``sales`` with those of one ticket and day added up, which settle as the single ones do.
+
+    Sales that differ in one of ``apart`` stay apart.
+    """
+    keys = [*TICKET_KEY, utc_day("ts").alias("_day"), *[c.alias(f"_apart{i}") for i, c in enumerate(apart)]]
+    return sales.groupBy(*keys).agg(
+        F.min("ts").alias("ts"),
+        F.min("received_at").alias("received_at"),
+        F.sum(F.coalesce(F.col("quantity"), F.lit(0))).cast("long").alias("quantity"),
+    ).select(*TICKET_KEY, "ts", "received_at", "quantity")
+
+
 def daily_sales(ticket_day_rows: DataFrame, sales: DataFrame, horizon: Horizon) -> DataFrame:
     """``sold_today`` per ticket-day; 0 when nothing sold.  Unmatched sales are ignored.
 

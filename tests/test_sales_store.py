@@ -9,6 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from encore.jobs import settlement
+from encore.operators.ticketing import added_up
 from encore.sources.raw import read_raw
 from encore.sources.sales_store import SALES_COLUMNS, merge_sales, stored_sales
 from encore.sources.validate import collapse_sales, typed
@@ -116,3 +117,17 @@ def test_sales_are_dealt_before_copies_are_dropped(spark, capsys):
     first.explain()
     # What stands below the exchange runs on whole files.
     assert "Aggregate" not in capsys.readouterr().out.split("Exchange")[-1]
+
+
+def test_sales_of_a_day_are_added_up_by_what_was_known(spark):
+    early, late = (dt.datetime(2025, 3, d, tzinfo=dt.timezone.utc) for d in (2, 9))
+    rows = [
+        sale(1, 1, "2025-03-01", 2, early), sale(2, 1, "2025-03-01", 3, early), sale(3, 1, "2025-03-01", -1, late),
+        sale(4, 1, "2025-03-02", None), sale(5, 2, "2025-03-01", 7),
+    ]
+    known = F.col("received_at") < F.lit(dt.datetime(2025, 3, 5, tzinfo=dt.timezone.utc))
+    sales = spark.createDataFrame(rows, FEED)
+    totals = lambda df: sorted((r["show_id"], r["ts"].day, r["quantity"]) for r in df.collect())
+    assert totals(added_up(sales)) == [(1, 1, 4), (1, 2, 0), (2, 1, 7)]
+    assert totals(added_up(sales, known)) == [(1, 1, -1), (1, 1, 5), (1, 2, 0), (2, 1, 7)]
+    assert totals(added_up(sales, known).where(known)) == [(1, 1, 5), (1, 2, 0), (2, 1, 7)]
