@@ -262,14 +262,14 @@ def backfill_ledger_days(
     out = out_dir or new_run_dir(spark, "backfill_ledger_days")
     first = as_date(from_day or DEFAULT_BACKFILL_FROM)
     target = ledger_dir or out
+    tables, h = with_sales_added_up(Tables.load(spark, data_dir)), horizon_of(start, end)
     if ledger_dir is None:
-        write_settlement(settlement(spark, data_dir, start, end), target)
-    h = horizon_of(start, end)
+        write_settlement(Settlement(tables, h), target)
     saved = unchanged_before and last_state_before(spark, f"{target}/state", min(as_date(unchanged_before), first))
     if saved and h.start <= saved < h.end:
-        s = resume(Tables.load(spark, data_dir), h.end, load_state(spark, state_dir(target, saved)))
+        s = resume(tables, h.end, load_state(spark, state_dir(target, saved)))
     else:
-        s = settlement(spark, data_dir, start, end)
+        s = Settlement(tables, h)
     write_settlement(s, target, from_day=first)
     return read_ledger(spark, f"{target}/ledger")
 
