@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
@@ -15,6 +16,16 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes of text in ``column``, or one longer text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
+        start = 0
+        for end in (np.flatnonzero(np.diff(ends // size, append=-1)) + 1).tolist():
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def table(schema: pa.Schema, **columns) -> pa.RecordBatch:
     """One output batch; every column is converted to its type in ``schema``."""
     arrays = []

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.batches import slices, table
+from encore.llm.batches import portions, table
 from encore.llm.tokens import text_ids
 
 #: Id that ends each document.
@@ -144,7 +144,7 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 1024) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(size)
         sequence = TaskContext.get().partitionId() << 33
-        for batch in slices(batches):
+        for batch in portions(batches, "text"):
             ids = text_ids(batch.column("text").to_pylist(), tokenizer_file)
             full = []
             for doc_id, found in zip(batch.column("doc_id").to_pylist(), ids, strict=True):

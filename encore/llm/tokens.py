@@ -3,7 +3,7 @@
 A byte-level BPE tokenizer first cuts a text into pre-tokens and then splits
 each one on its own.  It always cuts before a space that a word follows, so what
 lies between two such spaces has the same pieces wherever it stands.  A task
-works out the pieces of each such stretch once and looks them up afterwards.
+works out the pieces of each such stretch once and uses them wherever it occurs.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from operator import mul
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,9 @@ BEFORE_WORD = re.compile(r" (?=\S)")
 #: White space after a space, which makes the cut less simple.
 ODD_SPACE = re.compile(r" \s")
 
+#: Characters beyond the Latin letters.
+NOT_LATIN = "[\u0250-\U0010ffff]"
+
 
 class Pieces(Remembered):
     """From a pre-token without its leading space to what ``summary`` makes of its ids.
@@ -70,6 +75,39 @@ class Pieces(Remembered):
         return self.summary(self.ids(first)), words
 
 
+class PieceIds(Pieces):
+    """From a pre-token without its leading space to its ids, as 4 bytes each."""
+
+    def __init__(self, tokenizer_file: str):
+        super().__init__(tokenizer_file, lambda ids: array("I", ids).tobytes())
+        vocab = self.tokenizer.get_vocab()
+        self.widths = np.zeros(max(vocab.values()) + 1, np.int64)  # the bytes that each id stands for
+        self.widths[list(vocab.values())] = list(map(len, vocab))
+
+    def of_all(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The ids of many distinct pre-tokens; tiktoken splits all of its own in one go."""
+        slow = np.full(len(words), self.quick is None)
+        for found in (pc.match_substring_regex(words, NOT_LATIN), *(pc.match_substring(words, s) for s in self.special)):
+            slow |= found.to_numpy(zero_copy_only=False)
+        looked_up = list(map(self.__getitem__, words.filter(pa.array(slow)).to_pylist()))
+        found = pa.concat_arrays([self.together(words.filter(pa.array(~slow))), pa.array(looked_up, pa.large_binary())])
+        return found.take(pa.array(np.argsort(np.argsort(slow, kind="stable"))))
+
+    def together(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """Split words as one text, and its ids again where the bytes of each word end."""
+        if not len(words):
+            return pa.array([], pa.large_binary())
+        ids = np.array(self.quick.encode_ordinary(" " + joined(words, [0, len(words)], " ")[0].as_py()), np.uint32)
+        ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
+        offsets = np.append(0, 4 * (np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1))
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+
+def joined(values: pa.Array, ends: list[int], separator: str | bytes) -> pa.Array:
+    """The values between each two of ``ends`` as one."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), values), pa.scalar(separator, values.type))
+
+
 def merges_only(model: dict, special: set[str]) -> tiktoken.Encoding | None:
     """The tokenizer's merges for tiktoken, or None if their order is not that of the ids."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that the vocabulary writes as themselves
@@ -89,16 +127,28 @@ def _piece_counts(tokenizer_file: str) -> Pieces:
 
 
 @lru_cache(maxsize=2)
-def _piece_ids(tokenizer_file: str) -> Pieces:
-    return Pieces(tokenizer_file, lambda ids: array("I", ids).tobytes())
+def _piece_ids(tokenizer_file: str) -> PieceIds:
+    return PieceIds(tokenizer_file)
 
 
 def text_ids(texts: list[str | None], tokenizer_file: str) -> Iterator[bytes]:
-    """Each text's token ids as little-endian unsigned 32-bit numbers."""
+    """Each text's token ids as little-endian unsigned 32-bit numbers.
+
+    Every distinct word of the texts is split once, so many texts at a time take
+    less work than few.
+    """
     pieces = _piece_ids(tokenizer_file)
+    firsts, words, ends = [], [], [0]
     for text in texts:
-        first, words = pieces.cut(text or "")
-        yield first + b"".join(map(pieces.__getitem__, words))
+        first, found = pieces.cut(text or "")
+        firsts.append(first)
+        words += found
+        ends.append(len(words))
+    numbered = pa.array(words, pa.large_string()).dictionary_encode()
+    del words
+    rest = joined(pieces.of_all(numbered.dictionary).take(numbered.indices), ends, b"")
+    for first, found in zip(firsts, rest, strict=True):
+        yield first + found.as_py()
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:

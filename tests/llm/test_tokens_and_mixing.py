@@ -4,10 +4,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from encore.llm import mixing, packing, tokens
+from encore.llm.batches import portions
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -42,6 +44,42 @@ def test_other_kinds_of_tokenizers_are_refused():
         tokens.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), len)
 
 
+def test_ids_equal_the_library(library):
+    for some in (texts(), [None, ""], ["日本 — “a”"], []):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in tokens.text_ids(some, FILE)]
+        assert found == [expected(library, t) for t in some]
+
+
+def test_words_are_split_once_even_if_too_many_to_remember(library, monkeypatch):
+    rng = random.Random(4)
+    words = [f"w{i}ord" for i in range(500)]
+    some = ["a " + " ".join(rng.sample(words, 300)) for _ in range(40)]
+    pieces, split = tokens._piece_ids(FILE), []
+    quick = pieces.quick
+
+    class Counted:
+        @staticmethod
+        def encode_ordinary(text):
+            split.append(len(text))
+            return quick.encode_ordinary(text)
+
+    monkeypatch.setattr(pieces, "quick", Counted)
+    monkeypatch.setattr(pieces, "ROOM", 20_000)
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in tokens.text_ids(some, FILE)]
+    assert found == [expected(library, t) for t in some]
+    assert sum(split) <= len(some) + sum(len(w) + 1 for w in words)
+
+
+def test_portions_keep_all_rows_in_order():
+    sizes = [0, 3, None, 50, 4, 4, 4, 0, 9, 1]
+    batch = pa.record_batch({"text": pa.array([n if n is None else "é" * n for n in sizes], pa.string())})
+    found = list(portions(iter([batch, batch.slice(0, 0), batch.slice(2)]), "text", size=20))
+    assert pa.Table.from_batches(found).equals(pa.Table.from_batches([batch, batch.slice(2)]))
+    for part in found:
+        lengths = [len((t or "").encode()) for t in part["text"].to_pylist()]
+        assert sum(lengths) - max(lengths) <= 20
+
+
 def test_packing_keeps_every_token_and_pads_nothing(spark, library):
     docs = dict(enumerate(texts()))
     df = spark.createDataFrame([(i, t) for i, t in docs.items()], "doc_id long, text string").repartition(3)
